@@ -50,12 +50,12 @@ def _repaired(hand_events: DataFrame) -> DataFrame:
     first = F.row_number().over(in_hand) == 1
     previous_phase = F.lag("Phase").over(in_hand)
     acts = acts.withColumn(
-        "phase",
+        "repaired_phase",
         F.when(
             F.col("NextActionSeat") == -2, F.when(first, F.lit(0)).otherwise(previous_phase)
         ).otherwise(F.col("Phase")),
     )
-    per_street = Window.partitionBy(*HAND_KEY, "phase").orderBy(*STAGED_ORDER)
+    per_street = Window.partitionBy(*HAND_KEY, "repaired_phase").orderBy(*STAGED_ORDER)
     return acts.withColumn("action_order", F.row_number().over(per_street))
 
 
@@ -63,14 +63,16 @@ def repair_final_phase(hand_events: DataFrame) -> DataFrame:
     """A hand-ending action (next seat -2) takes the raw phase of the hand's
     previous action, or 0 if it is the first; other actions keep their phase."""
     return _repaired(hand_events).select(
-        *HAND_KEY, "source_file", "file_pos", F.col("Phase").alias("raw_phase"), "phase"
+        *HAND_KEY, "source_file", "file_pos", F.col("Phase").alias("raw_phase"),
+        F.col("repaired_phase").alias("phase"),
     )
 
 
 def action_order(hand_events: DataFrame) -> DataFrame:
     """Actions numbered from 1 within each hand and repaired phase, in stream order."""
     return _repaired(hand_events).select(
-        *HAND_KEY, "source_file", "file_pos", "phase", F.col("action_order").cast("int")
+        *HAND_KEY, "source_file", "file_pos", F.col("repaired_phase").alias("phase"),
+        F.col("action_order").cast("int"),
     )
 
 
@@ -84,7 +86,7 @@ def player_actions(hand_events: DataFrame) -> DataFrame:
         "file_pos",
         "hand_id",
         "event_timestamp",
-        "phase",
+        F.col("repaired_phase").alias("phase"),
         F.col("action_order").cast("int").alias("action_order"),
         F.get(F.col("_deal.seats"), F.col("SeatIndex")).alias("player_id"),
         action_name("ActionType").alias("action_name"),

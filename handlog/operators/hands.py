@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from handlog.functions.cards import card_labels
 from handlog.schema import DEAL, HAND_KEY, RESULT, STAGED_ORDER, STREET_DEAL
 
-_EMPTY_CARDS = F.array().cast("array<int>")
+
+
+def _no_cards() -> Column:
+    return F.array().cast("array<int>")
 
 
 def _stream_pos() -> Column:
@@ -86,7 +89,7 @@ def street_board(flop: Column, turn: Column, river: Column, final: Column) -> Co
     """Flop, turn and river concatenated; if none was dealt, the result's cards
     (NULL when there are none). Result cards are ignored once a street was dealt."""
     streets = F.concat(
-        F.coalesce(flop, _EMPTY_CARDS), F.coalesce(turn, _EMPTY_CARDS), F.coalesce(river, _EMPTY_CARDS)
+        F.coalesce(flop, _no_cards()), F.coalesce(turn, _no_cards()), F.coalesce(river, _no_cards())
     )
     return F.when(F.size(streets) > 0, streets).otherwise(final)
 
@@ -123,7 +126,7 @@ def board(hand_events: DataFrame) -> DataFrame:
     return cards.select(
         *HAND_KEY,
         F.coalesce(
-            street_board(F.col("flop"), F.col("turn"), F.col("river"), F.col("final")), _EMPTY_CARDS
+            street_board(F.col("flop"), F.col("turn"), F.col("river"), F.col("final")), _no_cards()
         ).alias("board"),
     )
 

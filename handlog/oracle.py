@@ -17,7 +17,9 @@ _FOLDERS = (_HERE / "operators", _HERE / "sources")
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query that has one."""
-    out = {}
+    from handlog.operators.sql_reference import REFERENCE
+
+    out = dict(REFERENCE)
     for folder in _FOLDERS:
         for path in sorted(folder.glob("*.sql")):
             out[path.stem] = path.read_text()
