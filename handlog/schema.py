@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 # Nested structures of one landed event record.
@@ -67,6 +68,26 @@ EVENT_SCHEMA = StructType(
 
 EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
 
+# A landed event row: where the record came from, then the record itself.
+LOG_SCHEMA = StructType(
+    [
+        StructField("recorder_id", LongType()),
+        StructField("source_file", StringType()),
+        StructField("file_pos", IntegerType()),
+        StructField("landed_at", TimestampNTZType()),
+        *EVENT_SCHEMA.fields,
+    ]
+)
+
+# A landing file waiting to be ingested.
+LANDING_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("content", StringType()),
+    ]
+)
+
 # Event type codes used by the hand model.
 DEAL = 303
 ACTION = 304
