@@ -8,6 +8,8 @@ pruning reach the Parquet reader; partitioning is reused between steps).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from handlog.operators import activity, actions, hands, players, quality, results, sessionize
@@ -29,6 +31,55 @@ def _recorders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "recorders")
 
 
+class _Staged:
+    """The staged tables of one folder, for jobs that read them more than once.
+
+    Each is written once as Parquet under a new folder in the shared
+    checkpoint folder and read back, so the branches of a job scan it instead
+    of re-running the sessionization, and the lineage is cut there."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.root = shared_scratch(spark, "staged")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return _log(self.spark, self.folder)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self._stored("events", sessionize.hand_events(self.log))
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return self._stored("actions", actions.player_actions(self.events))
+
+    @cached_property
+    def hands(self) -> DataFrame:
+        return self._stored("hands", hands.hands(self.events))
+
+    @cached_property
+    def results(self) -> DataFrame:
+        return self._stored("results", results.hand_results(self.log))
+
+    @cached_property
+    def player_hands(self) -> DataFrame:
+        return players.player_hands(self.hands, self.actions, self.results)
+
+    @cached_property
+    def stat_inputs(self) -> DataFrame:
+        return stats.player_stat_inputs(players.player_streets(self.actions), self.player_hands, self.hands)
+
+    @cached_property
+    def hand_summary(self) -> DataFrame:
+        return summary.hand_summary(self.hands, self.actions, self.results)
+
+
 def _hand_events(spark, folder):
     return sessionize.hand_events(_log(spark, folder))
 
@@ -50,21 +101,15 @@ def _player_streets(spark, folder):
 
 
 def _player_hands(spark, folder):
-    events = _hand_events(spark, folder)
-    return players.player_hands(hands.hands(events), actions.player_actions(events), _hand_results(spark, folder))
+    return _Staged(spark, folder).player_hands
 
 
 def _stat_inputs(spark, folder):
-    events = _hand_events(spark, folder)
-    hand_rows = hands.hands(events)
-    acts = actions.player_actions(events)
-    per_hand = players.player_hands(hand_rows, acts, _hand_results(spark, folder))
-    return stats.player_stat_inputs(players.player_streets(acts), per_hand, hand_rows)
+    return _Staged(spark, folder).stat_inputs
 
 
 def _hand_summary(spark, folder):
-    events = _hand_events(spark, folder)
-    return summary.hand_summary(hands.hands(events), actions.player_actions(events), _hand_results(spark, folder))
+    return _Staged(spark, folder).hand_summary
 
 
 # Sources and ingestion.
@@ -221,8 +266,8 @@ def orphan_results(spark, folder):
 
 
 def hero_hand_outcomes(spark, folder):
-    events = _hand_events(spark, folder)
-    return activity.hero_hand_outcomes(events, hands.hands(events), _recorders(spark, folder))
+    staged = _Staged(spark, folder)
+    return activity.hero_hand_outcomes(staged.events, staged.hands, _recorders(spark, folder))
 
 
 # Streets and hand summary.
@@ -239,8 +284,8 @@ def street_action_counts(spark, folder):
 
 
 def hand_streets(spark, folder):
-    events = _hand_events(spark, folder)
-    return streets.hand_streets(events, actions.player_actions(events))
+    staged = _Staged(spark, folder)
+    return streets.hand_streets(staged.events, staged.actions)
 
 
 def showdown_summary(spark, folder):
@@ -252,8 +297,8 @@ def final_pot(spark, folder):
 
 
 def active_players(spark, folder):
-    events = _hand_events(spark, folder)
-    return summary.active_players(actions.player_actions(events), hands.hands(events), _hand_results(spark, folder))
+    staged = _Staged(spark, folder)
+    return summary.active_players(staged.actions, staged.hands, staged.results)
 
 
 def preflop_participation(spark, folder):
@@ -306,8 +351,8 @@ def hand_aggression(spark, folder):
 
 
 def table_position(spark, folder):
-    events = _hand_events(spark, folder)
-    return players.table_position(actions.player_actions(events), hands.hands(events))
+    staged = _Staged(spark, folder)
+    return players.table_position(staged.actions, staged.hands)
 
 
 def stack_depth(spark, folder):
@@ -401,10 +446,9 @@ def check_expression(spark, folder):
 
 
 def check_relationship(spark, folder):
-    events = _hand_events(spark, folder)
-    acts = actions.player_actions(events)
-    street_rows = streets.hand_streets(events, acts)
-    per_hand = summary.hand_summary(hands.hands(events), acts, _hand_results(spark, folder))
+    staged = _Staged(spark, folder)
+    street_rows = streets.hand_streets(staged.events, staged.actions)
+    per_hand = staged.hand_summary
     return quality.check_relationship(street_rows, "hand_id", per_hand, "hand_id").select("hand_id", "phase_name")
 
 
