@@ -163,10 +163,9 @@ def hands(hand_events: DataFrame) -> DataFrame:
 
 def label_cards(log_events: DataFrame) -> DataFrame:
     """The recorder's own hole cards on every distinct deal event, labelled ('Ah')."""
-    deals = log_events.where(F.col("ApiTypeId") == DEAL).dropDuplicates(["source_file", "file_pos"])
-    return deals.select(
-        "source_file",
-        "file_pos",
-        F.col("Player.HoleCards").alias("hole_cards"),
-        card_labels(F.col("Player.HoleCards")).alias("hole_cards_str"),
+    deals = (
+        log_events.where(F.col("ApiTypeId") == DEAL)
+        .select("source_file", "file_pos", F.col("Player.HoleCards").alias("hole_cards"))
+        .distinct()
     )
+    return deals.withColumn("hole_cards_str", card_labels("hole_cards"))

@@ -2,6 +2,8 @@
 
 Results are read from every distinct result event of the log, not from the
 staged hands, so hands dropped by validation still report their results.
+Copies of a landed record are identical rows, so ``distinct`` drops them with
+a hash aggregate that combines map-side.
 Card logic is column expressions over whole tables (no per-row Python).
 """
 
@@ -29,7 +31,7 @@ def hand_results(log: DataFrame) -> DataFrame:
     events = (
         log.where(F.col("ApiTypeId") == RESULT)
         .select("source_file", "file_pos", "HandId", "Results")
-        .dropDuplicates(["source_file", "file_pos"])
+        .distinct()
     )
     exploded = events.select(
         "source_file", "file_pos", "HandId", F.posexplode("Results").alias("result_index", "r")
@@ -99,7 +101,7 @@ def orphan_results(log: DataFrame, hands: DataFrame) -> DataFrame:
     events = (
         log.where(F.col("ApiTypeId") == RESULT)
         .select("recorder_id", "source_file", "file_pos", "HandId", "Results")
-        .dropDuplicates(["source_file", "file_pos"])
+        .distinct()
     )
     known = hands.select(F.col("hand_id").alias("HandId")).where(F.col("HandId").isNotNull()).distinct()
     orphans = events.join(known, "HandId", "left_anti")

@@ -8,9 +8,10 @@ A running count over a whole recorder would put that recorder in one task, and
 one recorder can hold a large share of all rows. Instead the stream is cut into
 time buckets (default one hour):
 
-1. Rows are hash-partitioned by (recorder_id, bucket) and sorted in stream
-   order, (timestamp, source_file, file_pos). Copies of a landed record sort
-   next to each other and are dropped there, with no extra shuffle.
+1. Copies of a landed record (identical rows) are dropped by a hash
+   aggregate that combines map-side. Rows are then hash-partitioned by
+   (recorder_id, bucket) and sorted in stream order, (timestamp, source_file,
+   file_pos).
 2. A running deal count, and the previous and next events, are taken inside
    each bucket.
 3. A small per-bucket table (deal count, first and last event) gets an
@@ -58,28 +59,34 @@ def gameplay_events(log: DataFrame) -> DataFrame:
     return gameplay_filter(log).select(*cols).dropDuplicates(_EVENT_KEY)
 
 
-def sequence_events(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+# Columns the sequencing itself reads.
+_SEQUENCE_COLUMNS = ["recorder_id", "source_file", "file_pos", "timestamp", "ApiTypeId", "HandId"]
+
+
+def sequence_events(
+    log: DataFrame, bucket_ms: int = HOUR_MS, payload: list[str] | None = None
+) -> DataFrame:
     """Distinct gameplay events of every recorder stream, numbered into hands.
 
     Adds hand_sequence (deals at or before the event in its recorder's order;
     0 before the first deal), gap_seconds (whole-second gap from the previous
     gameplay event, NULL for the stream's first), prev_type, next_type and
     prev_hand_id. ``bucket_ms`` only sets how the work is split; the result
-    does not depend on it.
+    does not depend on it. ``payload`` names the other columns to carry
+    (default: all of them).
     """
-    events = gameplay_filter(log).withColumn(
-        "_bucket", F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("long")
-    )
-    in_bucket = Window.partitionBy("recorder_id", "_bucket").orderBy(*STREAM_ORDER)
-    repeat = (F.lag("source_file").over(in_bucket) == F.col("source_file")) & (
-        F.lag("file_pos").over(in_bucket) == F.col("file_pos")
-    )
+    if payload is not None:
+        log = log.select(*_SEQUENCE_COLUMNS, *[c for c in payload if c not in _SEQUENCE_COLUMNS])
+    # Copies of a landed record are identical rows: a hash aggregate drops
+    # them map-side first, so even a record landed very many times reaches the
+    # bucket shuffle only once per map task.
     events = (
-        events.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
-        .where(~F.col("_repeat"))
-        .drop("_repeat")
+        gameplay_filter(log)
+        .distinct()
+        .withColumn("_bucket", F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("long"))
         .withColumn("_deal", (F.col("ApiTypeId") == DEAL).cast("long"))
     )
+    in_bucket = Window.partitionBy("recorder_id", "_bucket").orderBy(*STREAM_ORDER)
 
     # Per-bucket deal counts and edge events, then offsets across buckets.
     edge = F.struct(*[F.col(c) for c in ("timestamp", "source_file", "file_pos", "ApiTypeId", "HandId")])
@@ -136,14 +143,14 @@ def sequence_events(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
 
 def hand_sequence(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """recorder_id, source_file, file_pos, hand_sequence for every distinct gameplay event."""
-    return sequence_events(log, bucket_ms).select(
+    return sequence_events(log, bucket_ms, payload=[]).select(
         "recorder_id", "source_file", "file_pos", "hand_sequence"
     )
 
 
 def event_gaps(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Whole-second gap since the previous gameplay event, and the neighbouring event types."""
-    return sequence_events(log, bucket_ms).select(
+    return sequence_events(log, bucket_ms, payload=[]).select(
         "recorder_id", "source_file", "file_pos", "gap_seconds", "prev_type", "next_type",
         "prev_hand_id",
     )
@@ -170,7 +177,7 @@ def hand_validity(
     """One row per hand: has_invalid_interval (an action gap above ``max_gap``
     seconds) and max_action_interval (largest action gap, 0 if none)."""
     return (
-        sequence_events(log, bucket_ms)
+        sequence_events(log, bucket_ms, payload=[])
         .where(F.col("hand_sequence") >= 1)
         .groupBy("recorder_id", "hand_sequence")
         .agg(*_hand_aggregates(max_gap))
@@ -183,7 +190,7 @@ def invalid_hands_report(
 ) -> DataFrame:
     """Hands dropped for slow actions, with id, start time, largest gap and action count."""
     return (
-        sequence_events(log, bucket_ms)
+        sequence_events(log, bucket_ms, payload=[])
         .where(F.col("hand_sequence") >= 1)
         .groupBy("recorder_id", "hand_sequence")
         .agg(*_hand_aggregates(max_gap))
@@ -216,7 +223,7 @@ def _with_hand_values(seq: DataFrame, max_gap: int) -> DataFrame:
 
 def backfill_hand_id(log: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Every event of a numbered hand gets the hand's first non-NULL HandId (valid or not)."""
-    return _with_hand_values(sequence_events(log, bucket_ms), MAX_ACTION_GAP_SECONDS).select(
+    return _with_hand_values(sequence_events(log, bucket_ms, payload=[]), MAX_ACTION_GAP_SECONDS).select(
         "recorder_id", "source_file", "file_pos", "hand_sequence", "hand_id"
     )
 

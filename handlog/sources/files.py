@@ -6,14 +6,14 @@ trailing white space are dropped, is a single JSON array of objects. A
 re-delivery is a file whose stripped content equals that of a file landed
 earlier (earlier landed_at, ties by smaller file_name).
 
-Everything is per-file work on executors; the only shuffle groups files by a
-digest of their content to find re-deliveries. A JSON array cannot be split,
+Everything is per-file work on executors; re-deliveries are found with a
+small aggregate by content digest joined back to the files. A JSON array cannot be split,
 so parallelism comes from the number of files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -99,7 +99,11 @@ def parse_events(log_files: DataFrame) -> DataFrame:
 
 def audit_columns(log_files: DataFrame) -> DataFrame:
     """Per file: stripped content digest, validity, record count, status and the
-    original of a re-delivery. One shuffle, by content digest."""
+    original of a re-delivery.
+
+    The earliest file of each digest comes from a small aggregate over
+    (digest, landed_at, file_name) that combines map-side, joined back on the
+    digest, so many copies of one file never meet in a single task."""
     text = stripped_content()
     files = log_files.select(
         "file_name",
@@ -108,20 +112,19 @@ def audit_columns(log_files: DataFrame) -> DataFrame:
         F.sha2(text, 256).alias("_digest"),
         F.size(_records(text)).alias("_records"),
     )
-    same_content = Window.partitionBy("_digest").orderBy("landed_at", "file_name")
+    firsts = files.groupBy("_digest").agg(
+        F.min(F.struct("landed_at", "file_name")).getField("file_name").alias("_first")
+    )
     valid = F.col("_records").isNotNull()
-    first = F.first("file_name").over(same_content)
-    return files.withColumn("_first", first).select(
+    repeat = F.col("_first") != F.col("file_name")
+    return files.join(firsts, "_digest").select(
         "file_name",
         "landed_at",
         "content",
         "_digest",
-        F.when(~valid, "invalid")
-        .when(F.col("_first") != F.col("file_name"), "redelivery")
-        .otherwise("ok")
-        .alias("status"),
+        F.when(~valid, "invalid").when(repeat, "redelivery").otherwise("ok").alias("status"),
         F.col("_records").cast("int").alias("records"),
-        F.when(valid & (F.col("_first") != F.col("file_name")), F.col("_first")).alias("original_file"),
+        F.when(valid & repeat, F.col("_first")).alias("original_file"),
     )
 
 
