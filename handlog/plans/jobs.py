@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from handlog.operators import activity, actions, hands, players, quality, results, sessionize
@@ -34,18 +35,16 @@ def _recorders(spark: SparkSession, folder: str) -> DataFrame:
 class _Staged:
     """The staged tables of one folder, for jobs that read them more than once.
 
-    Each is written once as Parquet under a new folder in the shared
-    checkpoint folder and read back, so the branches of a job scan it instead
-    of re-running the sessionization, and the lineage is cut there."""
+    Each is persisted (memory, spilling to disk) on first use, so the branches
+    of a job share one computation instead of re-running the sessionization;
+    a lost block is rebuilt from its lineage. Long pipelines that should cut
+    the lineage store the tables with ``handlog.plans.layers.build_layers``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.root = shared_scratch(spark, "staged")
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def log(self) -> DataFrame:
