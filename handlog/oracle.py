@@ -17,9 +17,10 @@ _FOLDERS = (_HERE / "operators", _HERE / "sources")
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query that has one."""
-    from handlog.operators.sql_reference import REFERENCE
+    from handlog.operators.sql_reference import REFERENCE as TABLES
+    from handlog.sources.sql_reference import REFERENCE as LANDING
 
-    out = dict(REFERENCE)
+    out = {**TABLES, **LANDING}
     for folder in _FOLDERS:
         for path in sorted(folder.glob("*.sql")):
             out[path.stem] = path.read_text()
