@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from handlog.operators import activity, actions, hands, players, quality, results, sessionize
-from handlog.operators import stats, streets, summary
+from handlog.operators import reports, stats, streets, summary
 from handlog.plans.layers import build_layers, layer_counts, shared_scratch
 from handlog.sources import files
 from handlog.sources.hand_log import read_table
@@ -485,3 +485,12 @@ def quality_report(spark, folder, root: str | None = None):
     root = root or shared_scratch(spark, "layers")
     stored = build_layers(spark, _log(spark, folder), root).read_all(spark)
     return quality.quality_report({"hand_log": _log(spark, folder), **stored})
+
+
+# Reports.
+def daily_recorder_health(spark, folder):
+    return reports.daily_recorder_health(_log(spark, folder))
+
+
+def showdown_strength(spark, folder):
+    return reports.showdown_strength(_hand_results(spark, folder))
