@@ -109,7 +109,11 @@ def _annotated_actions(player_actions: DataFrame) -> DataFrame:
     by_hand_id = player_actions.repartition("hand_id")
     per_player = Window.partitionBy("hand_id", "player_id")
     in_hand = Window.partitionBy("hand_id", *HAND_KEY).orderBy("action_order", "phase")
-    raiser = F.max(((phase == 0) & name.isin(*BET_OR_RAISE)).cast("int")).over(per_player)
+    # An unresolved (NULL) actor is nobody's preflop raise.
+    raiser = F.when(
+        F.col("player_id").isNotNull(),
+        F.max(((phase == 0) & name.isin(*BET_OR_RAISE)).cast("int")).over(per_player),
+    ).otherwise(0)
     return (
         by_hand_id.withColumn("_preflop_raiser", raiser)
         .withColumn("prev_action_name", F.lag("action_name").over(in_hand))

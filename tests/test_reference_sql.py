@@ -12,9 +12,13 @@ from tests.conftest import data_folder, duck
 JOB_OF = {"hands": jobs.hands_table}
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, name):
-    folder = data_folder("sf0.01")
+STREAMS = {"stream_hand_events", "stream_ingest_event_files"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(set(reference_sql()) - STREAMS))
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_folder(scale)
     job = JOB_OF.get(name) or getattr(jobs, name)
     df = job(spark, folder)
     got = rows_of_spark(df)
