@@ -83,7 +83,11 @@ def sequence_events(
     events = (
         gameplay_filter(log)
         .distinct()
-        .withColumn("_bucket", F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("long"))
+        # Non-nullable, so the join below infers no extra filter and both of
+        # its sides share the same shuffles (Spark reuses the exchange).
+        .withColumn(
+            "_bucket", F.coalesce(F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("long"), F.lit(-1))
+        )
         .withColumn("_deal", (F.col("ApiTypeId") == DEAL).cast("long"))
     )
     in_bucket = Window.partitionBy("recorder_id", "_bucket").orderBy(*STREAM_ORDER)

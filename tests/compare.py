@@ -13,7 +13,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -47,14 +47,31 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return round(x, 3)
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
+    """Empty when the two row sets are equal (floats within 1e-9), else a description."""
     a = sorted(spark_rows, key=_key)
     b = sorted(duck_rows, key=_key)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return ""
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
