@@ -49,11 +49,15 @@ def _street_struct(street: str | None) -> Column:
     else:
         vpip = pfr = three_bet = zero
     if street == "FLOP":
-        last_preflop = F.max_by(
-            aggressive.cast("int"),
-            F.when((F.col("phase_name") == "PREFLOP") & name.isNotNull(), F.col("action_order")),
+        # The player's last named preflop action, encoded as order * 2 + aggressive
+        # so that a plain max (a fixed-width hash-aggregate buffer) finds it.
+        last_preflop = F.max(
+            F.when(
+                (F.col("phase_name") == "PREFLOP") & name.isNotNull(),
+                F.col("action_order").cast("long") * 2 + aggressive.cast("long"),
+            )
         )
-        cbet = F.when((_any(on & aggressive) == 1) & (last_preflop == 1), 1).otherwise(0)
+        cbet = F.when((_any(on & aggressive) == 1) & (last_preflop % 2 == 1), 1).otherwise(0)
     else:
         cbet = zero
     return F.struct(
