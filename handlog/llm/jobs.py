@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handlog.llm import decontaminate
+from handlog.llm import decontaminate, embeddings, language, packing, toxicity
 from handlog.llm import near_duplicates as minhash
 from handlog.sources.hand_log import read_table
 
@@ -20,3 +23,37 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def _fold(n: int) -> Column:
+    """Which of n fixed parts a document belongs to, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(-1))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    model = language.learn(docs.where(F.col("doc_id").isNotNull() & (_fold(4) != 2)))
+    found = language.identify(docs, *model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into training sequences, with a checksum of each piece."""
+    tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
+    found = packing.pack(read_table(spark, folder, "documents"), tokenizer)
+    return found.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document with its toxic passages, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    found = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(_fold(5) > 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted", "passages")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings within each label, one row per vector."""
+    return embeddings.near_vectors(read_table(spark, folder, "embeddings"))
