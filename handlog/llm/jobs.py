@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handlog.llm import decontaminate, embeddings, language, packing, toxicity
+from handlog.llm import decontaminate, embeddings, language, lines, packing, perplexity, toxicity
 from handlog.llm import near_duplicates as minhash
+from handlog.llm.pseudonyms import pseudonymised
 from handlog.sources.hand_log import read_table
 
 
@@ -57,3 +58,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings within each label, one row per vector."""
     return embeddings.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def own_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand all over its site."""
+    return lines.drop_boilerplate(read_table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled as good."""
+    labels = read_table(spark, folder, "labels")
+    return perplexity.quality(read_table(spark, folder, "documents"), labels.where("quality = 1"))
+
+
+def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by pseudonyms.
+
+    The key comes from the session's setting handlog.pseudonym.key; without one,
+    a fixed key makes trial runs repeatable.
+    """
+    key = spark.conf.get("handlog.pseudonym.key", "trial")
+    return pseudonymised(read_table(spark, folder, "documents"), key)

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from handlog.llm.arrow import as_bytes, pieces
 from handlog.llm.hashing import NOT_ALPHANUMERIC, TextBatch
 
-#: Standard errors by which a word's log-odds must exceed zero to count as toxic.
-SIGNIFICANT = 4.0
-#: Pseudo-words of the prior, and the score of every word that is not toxic.
-PRIOR, DRIFT = 1000.0, -0.2
+#: A word counts as toxic if its log-odds, less so many standard errors, exceed this.
+SIGNIFICANT, EXCESS = 3.0, math.log(2)
+#: Pseudo-words that the prior deals out by frequency, and those that every word has besides.
+PRIOR, EACH = 1000.0, 0.5
+#: The score of every word that is not toxic.
+DRIFT = -0.2
 #: Passages that clean text would show less often than this per document are reported.
 EXPECTED = 0.01
 
@@ -79,12 +81,12 @@ def learn(
     counts = rows.mapInArrow(count, "word long, bad long, n long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     totals = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     bad_total, total = (float(x) for x in totals)
-    prior = F.col("n") * (PRIOR / max(total, 1.0))
+    prior = F.col("n") * (PRIOR / max(total, 1.0)) + EACH
     odds = lambda n, of: F.log((n + prior) / (of + PRIOR - n - prior))
     good = F.col("n") - F.col("bad")
     error = F.sqrt(1 / (F.col("bad") + prior) + 1 / (good + prior))
     score = odds(F.col("bad"), bad_total) - odds(good, total - bad_total)
-    found = counts.where("bad > 0").withColumn("score", score).where(F.col("score") > SIGNIFICANT * error).toArrow()
+    found = counts.where("bad > 0").withColumn("score", score).where(F.col("score") > SIGNIFICANT * error + EXCESS).toArrow()
     order = np.argsort(found.column("word").to_numpy().view(np.uint64))
     scores = found.column("score").to_numpy()[order]
     clean = (found.column("n").to_numpy() - found.column("bad").to_numpy())[order]
