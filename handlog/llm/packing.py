@@ -7,6 +7,7 @@ open at a partition's end is merged with that of other partitions.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -25,35 +26,55 @@ OPEN = 64
 #: So many partitions merge their open sequences in one task.
 MERGED = 64
 END = 1
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
+#: How byte-level BPE splits texts before it merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = re.compile(r" (?=\S)")
 
 
 class Words:
     """Token ids of texts, as little-endian 32-bit numbers, with a memory of frequent words.
 
-    The tokenizer starts a new word at every space before a visible character,
-    so what stands between two such spaces has the same ids in any text.
+    `tokenizer` is the JSON text of a byte-level BPE tokenizer that splits texts
+    by the usual pattern. Its merges are handed to tiktoken, which gives the same
+    ids several times faster. Text that looks like a special token is ordinary.
+
+    A new word starts at every space before a visible character, so what stands
+    between two such spaces has the same ids in any text.
     """
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        import tiktoken
+
+        model = json.loads(tokenizer)["model"]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        tokens = [*_byte_letters(), *("".join(m) for m in merges)]
+        values = {letter: value for value, letter in enumerate(_byte_letters())}
+        ranks = {bytes(values[x] for x in token): rank for rank, token in enumerate(tokens)}
+        self.ids = [model["vocab"][token].to_bytes(4, "little") for token in tokens]
+        self.encode_word = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_SPACE.split(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words[1:]} - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self.known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        first = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
+            self.known, self.before = {}, self.known
+        for word in set().union(*split):
+            if word not in self.known:
+                self.known[word] = self.before.get(word) or self._ids(f" {word}")
         look = self.known.__getitem__
-        return [np.array(f.ids, dtype="<u4").tobytes() + b"".join(map(look, words[1:])) for f, words in zip(first, split)]
+        return [self._ids(words[0]) + b"".join(map(look, words[1:])) for words in split]
+
+    def _ids(self, text: str) -> bytes:
+        return b"".join([self.ids[rank] for rank in self.encode_word(text)])
+
+
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
 class Packer:
@@ -121,7 +142,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, doc_id: str = "doc
         partition = TaskContext.get().partitionId()
         words, packer, done = Words(shared.value), Packer(length), 0
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", 1 << 20):
                 texts = [t or "" for t in piece.column("text").to_pylist()]
                 for doc, ids in zip(piece.column("id").to_pylist(), words.encode(texts)):
                     ids = np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(END))
