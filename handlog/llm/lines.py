@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from handlog.plans.staging import stored
+
 
 def boilerplate_lines(
     pages: DataFrame, ratio: float = 0.1, least: int = 3, host: str = "source", text: str = "text"
@@ -37,7 +39,8 @@ def drop_boilerplate(
     Other lines stay as they are and in order. A NULL text stays NULL; a text
     of boilerplate alone becomes empty. Repeated rows count as pages of their own.
     """
-    listed = boilerplate_lines(pages, ratio, least, host, text)
+    # Stored first, so that Spark knows how short the list is before it deals out the pages.
+    listed = stored(boilerplate_lines(pages, ratio, least, host, text), "boilerplate")
     listed = listed.select(F.col("host").alias("__site"), F.col("lines").alias("__boilerplate"))
     split = F.split(F.col(text), "\n", -1)
     kept = F.filter(split, lambda line: ~F.array_contains("__boilerplate", F.coalesce(_hash(line), F.lit(0).cast("long"))))

@@ -46,7 +46,8 @@ def quality(
     ids = trusted.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id")).distinct()
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    model = learn(rows.join(ids.where(~held_out), "id"))
+    # The trusted ids grow with the corpus, so they are merged, not broadcast, at any size.
+    model = learn(rows.join(ids.where(~held_out).hint("merge"), "id"))
     scored = stored(_perplexity(rows, model), "perplexity")
     low, high = (F.percentile_approx("perplexity", q, 10_000) for q in quantiles)
     bounds = scored.join(ids.where(held_out), "id").groupBy(F.col("lang").alias("of")).agg(low.alias("lowest"), high.alias("highest"))
