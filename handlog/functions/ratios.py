@@ -19,12 +19,11 @@ def rounded_quotient(n: Column | str, d: Column | str, places: int = 4) -> Colum
     """n / d rounded half away from zero to ``places`` decimals; NULL when d is 0 or NULL."""
     n, d = _c(n).cast("long"), _c(d).cast("long")
     scale = 10**places
-    top = F.abs(n) * (2 * scale) + F.abs(d)
-    bottom = F.abs(d) * 2
-    # Exact integer floor division of non-negative longs.
-    steps = ((top - top % bottom) / bottom).cast("long")
-    sign = F.signum(n) * F.signum(d)
-    return F.when(d != 0, sign * steps / F.lit(float(scale)))
+    # 64-bit sums times the scale need up to 24 digits; whole decimals keep them all.
+    top = F.abs(n.cast("decimal(19,0)")) * F.lit(2 * scale).cast("decimal(6,0)") + F.abs(d.cast("decimal(19,0)"))
+    bottom = F.abs(d.cast("decimal(19,0)")) * F.lit(2).cast("decimal(1,0)")
+    steps = F.when(d != 0, (top - top % bottom) / bottom).cast("double")
+    return F.when(d != 0, F.signum(n) * F.signum(d) * steps / F.lit(float(scale)))
 
 
 def capped_ratio(n: Column | str, d: Column | str, places: int = 4) -> Column:

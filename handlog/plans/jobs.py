@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from handlog.operators import activity, actions, hands, players, quality, results, sessionize
 from handlog.operators import reports, stats, streets, summary
 from handlog.plans.layers import build_layers, layer_counts, shared_scratch
+from handlog.plans.staging import stored
 from handlog.sources import files
 from handlog.sources.hand_log import read_table
 
@@ -35,36 +35,32 @@ def _recorders(spark: SparkSession, folder: str) -> DataFrame:
 class _Staged:
     """The staged tables of one folder, for jobs that read them more than once.
 
-    Each is persisted (memory, spilling to disk) on first use, so the branches
-    of a job share one computation instead of re-running the sessionization;
-    a lost block is rebuilt from its lineage. Long pipelines that should cut
-    the lineage store the tables with ``handlog.plans.layers.build_layers``."""
+    Each is stored on first use, so the branches of a job share one computation
+    and a lost executor costs no more than a read. Every job stores its own
+    copies; nothing stays cached that later rows could make stale."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
     @cached_property
     def log(self) -> DataFrame:
         return _log(self.spark, self.folder)
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._stored("events", sessionize.hand_events(self.log))
+        return stored(sessionize.hand_events(self.log), "hand_events")
 
     @cached_property
     def actions(self) -> DataFrame:
-        return self._stored("actions", actions.player_actions(self.events))
+        return stored(actions.player_actions(self.events), "player_actions")
 
     @cached_property
     def hands(self) -> DataFrame:
-        return self._stored("hands", hands.hands(self.events))
+        return stored(hands.hands(self.events), "hands")
 
     @cached_property
     def results(self) -> DataFrame:
-        return self._stored("results", results.hand_results(self.log))
+        return stored(results.hand_results(self.log), "hand_results")
 
     @cached_property
     def player_hands(self) -> DataFrame:
@@ -166,7 +162,7 @@ def backfill_hand_id(spark, folder):
 
 
 def hand_events(spark, folder):
-    return _hand_events(spark, folder)
+    return _Staged(spark, folder).events
 
 
 def invalid_hands_report(spark, folder):
@@ -199,7 +195,7 @@ def label_cards(spark, folder):
 
 
 def hands_table(spark, folder):
-    return _hands(spark, folder)
+    return _Staged(spark, folder).hands
 
 
 # Actions.
@@ -216,7 +212,7 @@ def action_order(spark, folder):
 
 
 def player_actions(spark, folder):
-    return _player_actions(spark, folder)
+    return _Staged(spark, folder).actions
 
 
 def classify_actions(spark, folder):
@@ -237,7 +233,7 @@ def previous_action(spark, folder):
 
 # Results.
 def hand_results(spark, folder):
-    return _hand_results(spark, folder)
+    return _Staged(spark, folder).results
 
 
 def starting_hand_notation(spark, folder):
@@ -284,7 +280,7 @@ def street_action_counts(spark, folder):
 
 def hand_streets(spark, folder):
     staged = _Staged(spark, folder)
-    return streets.hand_streets(staged.events, staged.actions)
+    return stored(streets.hand_streets(staged.events, staged.actions), "hand_streets")
 
 
 def showdown_summary(spark, folder):
@@ -309,7 +305,7 @@ def hand_phase_summary(spark, folder):
 
 
 def hand_summary(spark, folder):
-    return _hand_summary(spark, folder)
+    return stored(_hand_summary(spark, folder), "hand_summary")
 
 
 def stakes_summary(spark, folder):
@@ -318,7 +314,7 @@ def stakes_summary(spark, folder):
 
 # Players.
 def player_streets(spark, folder):
-    return _player_streets(spark, folder)
+    return stored(_player_streets(spark, folder), "player_streets")
 
 
 def street_preflop_flags(spark, folder):
@@ -359,7 +355,7 @@ def stack_depth(spark, folder):
 
 
 def player_hands(spark, folder):
-    return _player_hands(spark, folder)
+    return stored(_player_hands(spark, folder), "player_hands")
 
 
 def position_stats(spark, folder):
@@ -372,7 +368,7 @@ def player_stat_inputs(spark, folder):
 
 
 def player_stats(spark, folder):
-    return stats.player_stats(_stat_inputs(spark, folder))
+    return stored(stats.player_stats(_stat_inputs(spark, folder)), "player_stats")
 
 
 def preflop_rates(spark, folder):
