@@ -1,27 +1,15 @@
-"""Reference SQL kept beside the query code.
+"""DuckDB statements of what some jobs return, written independently of the Spark plans.
 
-Some jobs have a DuckDB statement of what they return, written independently of
-the Spark plan (global windows and plain aggregates over the landed tables,
-registered as views hand_log, log_files and recorders). They live as
-``<query>.sql`` files next to the module that builds the query, and the tests
-compare the two.
+They read the landed tables, registered as views hand_log, log_files and
+recorders; the tests compare them with the jobs.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-_FOLDERS = (_HERE / "operators", _HERE / "sources")
+from handlog.operators.sql_reference import REFERENCE as TABLES
+from handlog.sources.sql_reference import REFERENCE as LANDING
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query that has one."""
-    from handlog.operators.sql_reference import REFERENCE as TABLES
-    from handlog.sources.sql_reference import REFERENCE as LANDING
-
-    out = {**TABLES, **LANDING}
-    for folder in _FOLDERS:
-        for path in sorted(folder.glob("*.sql")):
-            out[path.stem] = path.read_text()
-    return out
+    return {**TABLES, **LANDING}
