@@ -26,7 +26,7 @@ SLOTS = 1 << SLOT_BITS
 def quality(
     docs: DataFrame,
     trusted: DataFrame,
-    quantiles: tuple[float, float] = (0.002, 0.98),
+    quantile: float = 0.98,
     doc_id: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
@@ -34,12 +34,13 @@ def quality(
     """One row per document: its perplexity per character and whether it reads like trusted text.
 
     `trusted` lists the ids of trusted documents. Four fifths of them, by a hash
-    of the id, teach the model; the others give the two quantiles of perplexity
-    between which a document of the same language is kept. Columns: the
-    document's id, perplexity, lowest, highest and kept.
+    of the id, teach the model; the others give the quantile of perplexity up to
+    which a document of the same language is kept. Columns: the document's id,
+    perplexity, highest and kept. There is no lower bound, as it would drop the
+    documents that the model has learned.
 
     NULL and empty texts have no perplexity and are not kept. Documents of a
-    language without held-out trusted text, NULL included, have no bounds and
+    language without held-out trusted text, NULL included, have no bound and
     are kept. Ids that are NULL or listed twice don't matter. Other columns are
     ignored.
     """
@@ -49,11 +50,11 @@ def quality(
     # The trusted ids grow with the corpus, so they are merged, not broadcast, at any size.
     model = learn(rows.join(ids.where(~held_out).hint("merge"), "id"))
     scored = stored(_perplexity(rows, model), "perplexity")
-    low, high = (F.percentile_approx("perplexity", q, 10_000) for q in quantiles)
-    bounds = scored.join(ids.where(held_out), "id").groupBy(F.col("lang").alias("of")).agg(low.alias("lowest"), high.alias("highest"))
-    inside = F.col("perplexity").between(F.coalesce("lowest", "perplexity"), F.coalesce("highest", "perplexity"))
+    high = F.percentile_approx("perplexity", quantile, 10_000)
+    bounds = scored.join(ids.where(held_out), "id").groupBy(F.col("lang").alias("of")).agg(high.alias("highest"))
+    inside = F.col("perplexity") <= F.coalesce("highest", "perplexity")
     return scored.join(bounds, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        F.col("id").alias(doc_id), "perplexity", "lowest", "highest", F.coalesce(inside, F.lit(False)).alias("kept")
+        F.col("id").alias(doc_id), "perplexity", "highest", F.coalesce(inside, F.lit(False)).alias("kept")
     )
 
 
