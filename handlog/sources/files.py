@@ -6,13 +6,15 @@ trailing white space are dropped, is a single JSON array of objects. A
 re-delivery is a file whose stripped content equals that of a file landed
 earlier (earlier landed_at, ties by smaller file_name).
 
-Everything is per-file work on executors; re-deliveries are found with a
-small aggregate by content digest joined back to the files. A JSON array cannot be split,
-so parallelism comes from the number of files.
+Everything is per-file work on executors; re-deliveries are found from file
+names and content digests alone, so file texts are not shuffled for it. A JSON
+array cannot be split, so parallelism comes from the number of files.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -21,6 +23,7 @@ from handlog.schema import EVENT_SCHEMA
 
 RECORD_ARRAY = ArrayType(StringType())
 EVENT_ARRAY = ArrayType(EVENT_SCHEMA)
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FLAT_EVENT_COLUMNS = [
     "timestamp", "ApiTypeId", "HandId", "Phase", "NextActionSeat", "Pot", "ActionType", "Chip",
@@ -41,31 +44,50 @@ def stripped_content(content: Column | str = "content") -> Column:
     return F.regexp_replace(F.regexp_replace(c, "^\\x{FEFF}", ""), "\\s+$", "")
 
 
-def _is_array_text(text: Column) -> Column:
-    return text.rlike("^\\s*\\[") & text.endswith("]")
-
+def _is_one_array(text: Column) -> Column:
+    """Whether the text is one JSON array and nothing else.
 
-def _records(text: Column) -> Column:
-    """Element texts of a valid file, NULL for an invalid one."""
-    elements = F.from_json(text, RECORD_ARRAY)
-    objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
-    return F.when(_is_array_text(text) & objects, elements)
+    Spark's JSON readers stop at the end of the first value. Here the text is
+    followed by its own digest in an outer array: the digest is the second
+    element only if exactly one value stands before it."""
+    digest = F.sha2(text, 256)
+    followed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return text.rlike("^\\s*\\[") & F.coalesce(F.get_json_object(followed, "$[1]") == digest, F.lit(False))
 
 
 def _events(text: Column) -> Column:
     """Typed elements of a valid file, NULL for an invalid one. A key of the
     wrong JSON type becomes NULL on its own; key names are case-sensitive."""
-    elements = F.from_json(text, EVENT_ARRAY)
+    elements = F.from_json(text, EVENT_ARRAY, STANDARD_JSON)
     objects = F.forall(elements, lambda e: e.isNotNull())
-    return F.when(_is_array_text(text) & objects, elements)
+    return F.when(_is_one_array(text) & objects, elements)
+
+
+@F.udf(returnType=RECORD_ARRAY, useArrow=False)
+def _element_texts(text: str | None) -> list[str] | None:
+    """The exact text of each element of a JSON array."""
+    if text is None:
+        return None
+    decoder = json.JSONDecoder(parse_int=len, parse_float=len, strict=False)
+    space = json.decoder.WHITESPACE
+    found, at = [], space.match(text, text.index("[") + 1).end()
+    while text[at] != "]":
+        _, end = decoder.raw_decode(text, at)
+        found.append(text[at:end])
+        at = space.match(text, end).end()
+        if text[at] == ",":
+            at = space.match(text, at + 1).end()
+    return found
 
 
 def read_event_files(log_files: DataFrame) -> DataFrame:
-    """Every element of every valid landing file, re-deliveries included, with its text.
+    """Every element of every valid landing file, re-deliveries included, with its exact text.
 
-    The element text is re-serialised by the JSON reader: compact records
-    come out unchanged, but white space inside an element is not kept."""
-    records = log_files.select("file_name", _records(stripped_content()).alias("_r"))
+    No built-in function tells where an element stands in its file, so a Python
+    function cuts each valid file once."""
+    text = stripped_content()
+    valid = log_files.select("file_name", F.when(_events(text).isNotNull(), text).alias("_text"))
+    records = valid.select("file_name", _element_texts("_text").alias("_r"))
     return records.select("file_name", F.posexplode("_r").alias("file_pos", "record")).select(
         "file_name", F.col("file_pos").cast("int"), "record"
     )
@@ -108,9 +130,8 @@ def audit_columns(log_files: DataFrame) -> DataFrame:
     files = log_files.select(
         "file_name",
         "landed_at",
-        "content",
         F.sha2(text, 256).alias("_digest"),
-        F.size(_records(text)).alias("_records"),
+        F.array_size(_events(text)).alias("_records"),
     )
     firsts = files.groupBy("_digest").agg(
         F.min(F.struct("landed_at", "file_name")).getField("file_name").alias("_first")
@@ -120,7 +141,6 @@ def audit_columns(log_files: DataFrame) -> DataFrame:
     return files.join(firsts, "_digest").select(
         "file_name",
         "landed_at",
-        "content",
         "_digest",
         F.when(~valid, "invalid").when(repeat, "redelivery").otherwise("ok").alias("status"),
         F.col("_records").cast("int").alias("records"),
@@ -155,5 +175,5 @@ def events_of_files(files: DataFrame) -> DataFrame:
 
 def ingest_event_files(log_files: DataFrame) -> DataFrame:
     """Event rows of every valid, first-delivered landing file."""
-    audited = audit_columns(log_files).where(F.col("status") == "ok")
-    return events_of_files(audited)
+    repeats = audit_columns(log_files).where(F.col("status") == "redelivery").select("file_name")
+    return events_of_files(log_files.join(repeats, "file_name", "left_anti"))

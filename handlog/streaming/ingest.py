@@ -1,23 +1,27 @@
-"""Continuous ingestion of landing files into the event table.
-
-Each micro-batch holds landing files (file_name, landed_at, content). Valid,
-first-delivered files become event rows under ``<table>/batch_id=<n>``. The
-content digests of every valid file go to a manifest, so a re-delivery is
-recognised against all earlier batches as well as inside its own batch; invalid
-files go to a quarantine table with the reason. The file source hands out the
-oldest files first, so files arrive in landing order.
+"""Ingestion of landing files into the event table, in one run or continuously.
+
+Each batch holds landing files (file_name, landed_at, content). Valid,
+first-delivered files become event rows under ``<table>/batch_id=<n>``; invalid
+files go to a quarantine table with the reason. Last, the names and content
+digests of all files go to a manifest, so what came in an earlier batch adds
+nothing again, and a batch that was cut short is written anew under its number.
+The stream's file source hands out the oldest files first, so files arrive in
+landing order.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from handlog.plans.staging import stored
 from handlog.schema import LANDING_SCHEMA
 from handlog.sources.files import LOG_COLUMNS, audit_columns, events_of_files, quarantine
 
 BATCH = "batch_id"
+MANIFEST = f"file_name string, _digest string, status string, {BATCH} bigint"
 
 
 def landing_table_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -30,9 +34,8 @@ def landing_table_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def raw_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
-    """Landing rows from raw ``*.json`` files under ``folder``: the path below
-    the folder is the file name and the file's modification time its landing time."""
-    root = folder.rstrip("/") + "/"
+    """Landing rows from raw ``*.json`` files under ``folder``: the path from
+    ``rec/<recorder>/`` on is the file name and the file's modification time its landing time."""
     return (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -41,36 +44,41 @@ def raw_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
         .select(
-            F.regexp_replace(F.col("_metadata.file_path"), f"^(file:)?{root}", "").alias("file_name"),
+            F.regexp_extract(F.col("_metadata.file_path"), "^.*/(rec/\\d+/.*)$", 1).alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
             F.col("value").alias("content"),
         )
     )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Files of finished batches; none where no manifest has been written yet."""
     try:
-        seen = spark.read.parquet(path)
-    except Exception:
-        return None
-    return seen.where(F.col(BATCH) < batch_id)
+        return spark.read.schema(MANIFEST).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MANIFEST)
 
 
 def ingest_batch(files: DataFrame, batch_id: int, table: str, manifest: str, quarantined: str) -> None:
     """Ingest one batch of landing files; replaying a batch id rewrites the same output."""
-    spark = files.sparkSession
-    files = files.persist()
-    audited = audit_columns(files)
-    fresh = audited.where(F.col("status") == "ok")
-    seen = _earlier(spark, manifest, batch_id)
-    if seen is not None:
-        fresh = fresh.join(seen.select("_digest").distinct(), "_digest", "left_anti")
-    events_of_files(fresh).select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
-    audited.where(F.col("status") != "invalid").select("file_name", "landed_at", "_digest").write.mode(
-        "overwrite"
-    ).parquet(f"{manifest}/{BATCH}={batch_id}")
-    quarantine(audited).write.mode("overwrite").parquet(f"{quarantined}/{BATCH}={batch_id}")
-    files.unpersist()
+    seen = _manifest(files.sparkSession, manifest).where(F.col(BATCH) < batch_id)
+    audited = stored(audit_columns(files), "audit")
+    known = seen.where("status != 'invalid'").select("_digest").distinct()
+    fresh = audited.where("status = 'ok'").join(known, "_digest", "left_anti").select("file_name")
+    refused = quarantine(audited.join(seen, ["file_name", "_digest"], "left_anti"))
+    part = f"{BATCH}={batch_id}"
+    events = events_of_files(files.join(fresh, "file_name", "left_semi"))
+    events.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{table}/{part}")
+    refused.write.mode("overwrite").parquet(f"{quarantined}/{part}")
+    audited.select("file_name", "_digest", "status").write.mode("overwrite").parquet(f"{manifest}/{part}")
+
+
+def append_event_files(files: DataFrame, table: str, manifest: str, quarantined: str) -> None:
+    """Append the landing files that no earlier run has taken in; a repeated run adds nothing."""
+    last = _manifest(files.sparkSession, manifest).agg(F.max(BATCH)).first()[0]
+    ingest_batch(files, 0 if last is None else last + 1, table, manifest, quarantined)
 
 
 def stream_ingest_event_files(
@@ -91,5 +99,5 @@ def stream_ingest_event_files(
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The event table written by the ingestion stream, shaped like the landed log."""
+    """The event table written by ingestion, shaped like the landed log."""
     return spark.read.parquet(table).select(*LOG_COLUMNS)
