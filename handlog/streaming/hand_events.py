@@ -4,8 +4,10 @@ A late file can change hand numbers, ids and validity of every later hand of
 its recorder, so each micro-batch (1) appends its rows to an event store under
 ``<store>/batch_id=<n>`` and (2) rebuilds hand_events for exactly the
 recorders the batch touched, from everything stored for them, replacing those
-recorders' partitions of the output (dynamic partition overwrite). Both writes
-are keyed by batch id or recorder, so a replayed batch rewrites the same files.
+recorders' partitions of the output (dynamic partition overwrite). That replaces
+only partitions which get rows, so each touched recorder also writes a marker row
+without a hand: a recorder left without valid hands loses its old rows too.
+Readers skip the markers. Both writes are keyed by batch id or recorder, so a replayed batch rewrites the same files.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ def stage_batch(rows: DataFrame, batch_id: int, store: str, out: str) -> None:
     )
     (
         hand_events(events)
+        .unionByName(touched, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("recorder_id")
@@ -65,5 +68,6 @@ def stream_hand_events(
 
 def read_staged(spark: SparkSession, out: str) -> DataFrame:
     """The maintained hand_events table, in its column order."""
-    df = spark.read.parquet(out).withColumn("recorder_id", F.col("recorder_id").cast("long"))
+    df = spark.read.parquet(out).where("hand_sequence IS NOT NULL")
+    df = df.withColumn("recorder_id", F.col("recorder_id").cast("long"))
     return df.select(*HAND_EVENT_COLUMNS)

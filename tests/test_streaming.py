@@ -54,3 +54,18 @@ def test_stream_ingest_detects_redelivery_across_batches(spark, scratch_dir):
     assert _same(got, want)
     quarantined = [r.file_name for r in spark.read.parquet(paths["quarantined"]).collect()]
     assert quarantined == ["rec/7/c.json"]
+
+
+def test_a_late_file_that_invalidates_the_only_hand_clears_it(spark, scratch_dir):
+    whole = hand_rows(hand_id=1, gaps_ms={5: 60_000})
+    missing = [r for r in whole if r[2] == 5]  # the slow action lands late
+    early = [r for r in hand_rows(hand_id=1) if r[2] != 5]
+    other = hand_rows(hand_id=4, recorder=2)
+    landing, paths = f"{scratch_dir}/landing", dict(
+        store=f"{scratch_dir}/store", out=f"{scratch_dir}/out", checkpoint=f"{scratch_dir}/cp"
+    )
+    for chunk in (early + other, missing):
+        log_frame(spark, chunk).coalesce(1).write.mode("append").parquet(landing)
+        staged_stream.stream_hand_events(staged_stream.event_log_stream(spark, landing), **paths).awaitTermination()
+        staged = {r.recorder_id for r in staged_stream.read_staged(spark, paths["out"]).collect()}
+        assert staged == ({1, 2} if chunk is not missing else {2})
