@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 from handlog.functions.codes import action_name, phase_name
 from handlog.schema import ACTION, AGGRESSIVE, DEAL, HAND_KEY, PASSIVE, STAGED_ORDER
 
-PLAYER_ACTION_COLUMNS = [
-    "recorder_id", "hand_sequence", "source_file", "file_pos", "hand_id", "event_timestamp",
-    "phase", "action_order", "player_id", "action_name", "bet_chip", "pot", "player_chip",
-    "seat_index", "bb",
-]
-
 
 def _hand_window() -> Window:
     return Window.partitionBy(*HAND_KEY).orderBy(*STAGED_ORDER)

@@ -117,6 +117,6 @@ def orphan_results(log: DataFrame, hands: DataFrame) -> DataFrame:
         "source_file",
         "file_pos",
         F.col("HandId").alias("hand_id"),
-        F.coalesce(F.size("Results"), F.lit(0)).cast("int").alias("results"),
+        F.coalesce(F.array_size("Results"), F.lit(0)).cast("int").alias("results"),
         rewards.alias("total_reward"),
     )

@@ -217,12 +217,21 @@ def hero_stats(recorders: DataFrame, player_stats: DataFrame) -> DataFrame:
     )
 
 
-def position_stats(player_hands: DataFrame) -> DataFrame:
-    """Per table position (NULL included): rows, VPIP, PFR and showdown-win rates, total reward."""
-    return player_hands.groupBy("position").agg(
+def _position_measures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.avg("is_vpip").cast("double").alias("vpip_rate"),
         F.avg("is_pfr").cast("double").alias("pfr_rate"),
         F.avg("won_at_showdown").cast("double").alias("showdown_win_rate"),
         F.sum("net_profit").cast("long").alias("total_profit"),
-    )
+    ]
+
+
+def position_stats(player_hands: DataFrame) -> DataFrame:
+    """Per table position (NULL included): rows, VPIP, PFR and showdown-win rates, total reward."""
+    return player_hands.groupBy("position").agg(*_position_measures())
+
+
+def player_positions_stats(player_hands: DataFrame) -> DataFrame:
+    """The measures of position_stats for each player and position, whatever the number of hands."""
+    return player_hands.groupBy("player_id", "position").agg(*_position_measures())

@@ -12,12 +12,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from handlog.operators import activity, actions, hands, players, quality, results, sessionize
+from handlog.operators import activity, actions, chips, hands, players, quality, results, sessionize
 from handlog.operators import reports, stats, streets, summary
 from handlog.plans.layers import build_layers, layer_counts, shared_scratch
 from handlog.plans.staging import stored
 from handlog.sources import files
 from handlog.sources.hand_log import read_table
+from handlog.streaming import ingest
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,10 @@ def landing_file_audit(spark, folder):
 
 
 def ingest_event_files(spark, folder):
-    return files.ingest_event_files(_landing(spark, folder))
+    root = shared_scratch(spark, "ingested")
+    table = f"{root}/events"
+    ingest.append_event_files(_landing(spark, folder), table, f"{root}/manifest", f"{root}/quarantine")
+    return ingest.read_ingested(spark, table)
 
 
 def event_time(spark, folder):
@@ -362,6 +366,21 @@ def position_stats(spark, folder):
     return stats.position_stats(_player_hands(spark, folder))
 
 
+def player_positions_stats(spark, folder):
+    return stats.player_positions_stats(_player_hands(spark, folder))
+
+
+def win_rates(spark, folder):
+    staged = _Staged(spark, folder)
+    return chips.win_rates(staged.hands, staged.actions, staged.events)
+
+
+def stack_trajectory(spark, folder):
+    staged = _Staged(spark, folder)
+    tournaments = read_table(spark, folder, "tournaments")
+    return chips.stack_trajectory(staged.hands, staged.actions, staged.events, tournaments)
+
+
 # Statistics.
 def player_stat_inputs(spark, folder):
     return _stat_inputs(spark, folder)

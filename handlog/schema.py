@@ -66,8 +66,6 @@ EVENT_SCHEMA = StructType(
     ]
 )
 
-EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
-
 # A landed event row: where the record came from, then the record itself.
 LOG_SCHEMA = StructType(
     [
@@ -148,10 +146,3 @@ STAGED_ORDER = ("event_timestamp", "source_file", "file_pos")
 
 # Hand key on staged tables: one recorder stream, one hand number in it.
 HAND_KEY = ("recorder_id", "hand_sequence")
-
-# Results element type as a DDL string, for empty-array literals.
-RESULTS_DDL = (
-    "array<struct<UserId:bigint,HoleCards:array<int>,RankType:int,"
-    "HandRanking:int,Ranking:int,RewardChip:bigint>>"
-)
-STRING_ARRAY = ArrayType(StringType())

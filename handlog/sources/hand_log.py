@@ -1,28 +1,15 @@
-"""The landed event log: one typed row per landed JSON event record.
+"""The landed event log and the other stored tables.
 
 Whole files can land twice, so a (source_file, file_pos) pair may appear in
-several identical rows. Readers here keep every row; each job decides where
-to drop the copies (sessionization drops them inside its own sort, without an
-extra shuffle).
+several identical rows of the log. Readers keep every row; each job decides
+where to drop the copies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-EVENT_KEY = ("source_file", "file_pos")
-
-
-def read_hand_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read the typed event log stored as Parquet."""
-    return spark.read.parquet(path)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per landed record: copies of a (source_file, file_pos) are identical."""
-    return log.dropDuplicates(list(EVENT_KEY))
