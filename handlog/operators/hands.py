@@ -16,7 +16,6 @@ from handlog.functions.cards import card_labels
 from handlog.schema import DEAL, HAND_KEY, RESULT, STAGED_ORDER, STREET_DEAL
 
 
-
 def _no_cards() -> Column:
     return F.array().cast("array<int>")
 
@@ -25,11 +24,6 @@ def _stream_pos() -> Column:
     return F.struct(*[F.col(c) for c in STAGED_ORDER])
 
 
-def _from_deal(col: str) -> Column:
-    """The value on the hand's opening deal (each hand has exactly one)."""
-    return F.max_by(F.col(col), F.when(F.col("ApiTypeId") == DEAL, _stream_pos()))
-
-
 def _latest(cards: Column, cond: Column) -> Column:
     return F.max_by(cards, F.when(cond, _stream_pos()))
 
@@ -48,20 +42,25 @@ def _final() -> Column:
     return _latest(F.col("CommunityCards"), cond)
 
 
+# Columns taken from a hand's opening deal, and their names in the hands table.
+DEAL_COLUMNS = {
+    "event_timestamp": "start_timestamp",
+    "SeatUserIds": "seat_user_ids",
+    "ButtonSeat": "button_seat",
+    "SmallBlindSeat": "sb_seat",
+    "BigBlindSeat": "bb_seat",
+    "SmallBlind": "sb",
+    "BigBlind": "bb",
+    "Ante": "ante",
+    "CurrentBlindLv": "current_blind_lv",
+    "NextBlindUnixSeconds": "next_blind_unix_seconds",
+}
+
+
 def _header_aggregates() -> list[Column]:
-    return [
-        F.max("hand_id").alias("hand_id"),
-        _from_deal("event_timestamp").alias("start_timestamp"),
-        _from_deal("SeatUserIds").alias("seat_user_ids"),
-        _from_deal("ButtonSeat").alias("button_seat"),
-        _from_deal("SmallBlindSeat").alias("sb_seat"),
-        _from_deal("BigBlindSeat").alias("bb_seat"),
-        _from_deal("SmallBlind").alias("sb"),
-        _from_deal("BigBlind").alias("bb"),
-        _from_deal("Ante").alias("ante"),
-        _from_deal("CurrentBlindLv").alias("current_blind_lv"),
-        _from_deal("NextBlindUnixSeconds").alias("next_blind_unix_seconds"),
-    ]
+    """The hand's id and its opening deal (each hand has exactly one) as one struct."""
+    deal = F.struct(*[F.col(c).alias(name) for c, name in DEAL_COLUMNS.items()])
+    return [F.max("hand_id").alias("hand_id"), F.max_by(deal, F.when(F.col("ApiTypeId") == DEAL, _stream_pos())).alias("_deal")]
 
 
 def _card_aggregates() -> list[Column]:
@@ -96,7 +95,7 @@ def street_board(flop: Column, turn: Column, river: Column, final: Column) -> Co
 
 def hand_headers(hand_events: DataFrame) -> DataFrame:
     """Seats, blinds, ante, level, start time and blind timer of each hand's opening deal."""
-    return hand_events.groupBy(*HAND_KEY).agg(*_header_aggregates())
+    return hand_events.groupBy(*HAND_KEY).agg(*_header_aggregates()).select(*HAND_KEY, "hand_id", "_deal.*")
 
 
 def game_type(hand_events: DataFrame) -> DataFrame:
@@ -140,6 +139,7 @@ def hands(hand_events: DataFrame) -> DataFrame:
         hand_events.where(F.col("hand_id").isNotNull())
         .groupBy(*HAND_KEY)
         .agg(*_header_aggregates(), _end_aggregate(), *_card_aggregates())
+        .select("*", "_deal.*")
     )
     community = street_board(F.col("flop"), F.col("turn"), F.col("river"), F.col("final"))
     return per_hand.select(

@@ -14,18 +14,25 @@ from pyspark.sql import functions as F
 from handlog.schema import BET_OR_RAISE, VOLUNTARY
 
 
+def _distinct(values: Column | str) -> Column:
+    """Distinct non-NULL values in a hand. A hand has a handful of players and
+    streets, so small sets cost less than Spark's distinct counts, which repeat
+    every row once per counted column."""
+    return F.array_size(F.collect_set(values)).cast("long")
+
+
 def _result_aggregates() -> list[Column]:
     reward = F.col("reward_chip")
     winners = F.count_if(reward > 0)
     return [
-        F.count_distinct("player_id").alias("players_at_showdown"),
+        _distinct("player_id").alias("players_at_showdown"),
         winners.alias("winners_at_showdown"),
         winners.alias("winners_count"),
         F.coalesce(F.sum(reward), F.lit(0)).cast("long").alias("total_profit"),
         F.max("hand_ranking").alias("winning_hand_strength"),
         F.sum(reward).alias("final_pot"),
         F.max(F.when(reward > 0, 1).otherwise(0)).alias("_any_winner"),
-        F.count_distinct(F.when(reward.isNotNull(), F.col("player_id"))).alias("_rewarded_players"),
+        _distinct(F.when(reward.isNotNull(), F.col("player_id"))).alias("_rewarded_players"),
     ]
 
 
@@ -59,18 +66,18 @@ def _action_aggregates() -> list[Column]:
         | ((name == "CHECK") & (phase == 0) & (F.col("seat_index") == F.col("_bb_seat")))
     )
     return [
-        F.count_distinct(F.when(involved, F.col("player_id"))).alias("_involved"),
+        _distinct(F.when(involved, F.col("player_id"))).alias("_involved"),
         F.max(F.when(name == "ALL_IN", 2)).alias("_all_in_floor"),
         F.max(F.when(name == "CALL", 2)).alias("_call_floor"),
-        F.count_distinct(F.when((phase == 0) & name.isin(*VOLUNTARY), F.col("player_id"))).alias(
+        _distinct(F.when((phase == 0) & name.isin(*VOLUNTARY), F.col("player_id"))).alias(
             "vpip_players"
         ),
-        F.count_distinct(F.when((phase == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))).alias(
+        _distinct(F.when((phase == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))).alias(
             "pfr_players"
         ),
         F.max("phase").alias("last_phase"),
-        F.count_distinct("phase").alias("total_phases"),
-        F.count_distinct(F.when(name.isin(*BET_OR_RAISE), phase)).alias("betting_phases"),
+        _distinct("phase").alias("total_phases"),
+        _distinct(F.when(name.isin(*BET_OR_RAISE), phase)).alias("betting_phases"),
     ]
 
 
@@ -111,10 +118,10 @@ def preflop_participation(player_actions: DataFrame) -> DataFrame:
     """Distinct preflop players with BET/RAISE/CALL (vpip) and with BET/RAISE (pfr)."""
     name, phase = F.col("action_name"), F.col("phase")
     return player_actions.groupBy("hand_id").agg(
-        F.count_distinct(F.when((phase == 0) & name.isin(*VOLUNTARY), F.col("player_id"))).alias(
+        _distinct(F.when((phase == 0) & name.isin(*VOLUNTARY), F.col("player_id"))).alias(
             "vpip_players"
         ),
-        F.count_distinct(F.when((phase == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))).alias(
+        _distinct(F.when((phase == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))).alias(
             "pfr_players"
         ),
     )
@@ -125,8 +132,8 @@ def hand_phase_summary(player_actions: DataFrame) -> DataFrame:
     name, phase = F.col("action_name"), F.col("phase")
     return player_actions.groupBy("hand_id").agg(
         F.max("phase").alias("last_phase"),
-        F.count_distinct("phase").alias("total_phases"),
-        F.count_distinct(F.when(name.isin(*BET_OR_RAISE), phase)).alias("betting_phases"),
+        _distinct("phase").alias("total_phases"),
+        _distinct(F.when(name.isin(*BET_OR_RAISE), phase)).alias("betting_phases"),
     )
 
 
