@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from handlog.functions.time import event_time
+from handlog.operators.stats import MIN_HANDS
 from handlog.schema import HAND_KEY, STAGED_ORDER
 
 NO_PLAYER = -1
@@ -26,12 +27,13 @@ def _rewards(hand_events: DataFrame) -> DataFrame:
     return rewards.select(*HAND_KEY, "player_id", _or_zero("reward").alias("reward"))
 
 
-def win_rates(hands: DataFrame, player_actions: DataFrame, hand_events: DataFrame) -> DataFrame:
-    """Per player and game type: net chips, and big blinds won per 100 hands with their standard error.
+def net_chips(hands: DataFrame, player_actions: DataFrame, hand_events: DataFrame) -> DataFrame:
+    """One row per hand and seated player: net chips, chips put in by own actions, bb and game type.
 
     Every seated player counts, acting or not. Net chips are rewards less bets,
     antes and posted blinds. Costs and rewards are stacked as rows of one shape,
-    so a single aggregate by hand and player replaces joins."""
+    so a single aggregate by hand and player replaces joins; they are dealt out
+    by hand alone, so what follows within a hand needs no other shuffle."""
     seated = hands.where("bb > 0").select(
         *HAND_KEY, "game_type", "bb", "sb", "ante", "sb_seat", "bb_seat",
         F.posexplode("seat_user_ids").alias("seat", "player_id"),
@@ -42,17 +44,28 @@ def win_rates(hands: DataFrame, player_actions: DataFrame, hand_events: DataFram
         + F.when(F.col("seat") == F.col("bb_seat"), _or_zero("bb")).otherwise(0)
     )
     seats = seated.select(*HAND_KEY, "player_id", (-posted).alias("chips"), "game_type", "bb")
-    bets = player_actions.select(*HAND_KEY, "player_id", (-F.greatest(_or_zero("bet_chip"), F.lit(0))).alias("chips"))
+    bet = F.greatest(_or_zero("bet_chip"), F.lit(0))
+    bets = player_actions.select(*HAND_KEY, "player_id", (-bet).alias("chips"), bet.alias("bet"))
     rewards = _rewards(hand_events).withColumnRenamed("reward", "chips")
     moves = seats.unionByName(bets, allowMissingColumns=True).unionByName(rewards, allowMissingColumns=True)
-    per_hand = (
+    return (
         moves.where(_is_player())
+        .repartition(*HAND_KEY)
         .groupBy(*HAND_KEY, "player_id")
-        .agg(F.sum("chips").alias("net"), F.max("bb").alias("bb"), F.max("game_type").alias("game_type"))
+        .agg(
+            F.sum("chips").alias("net"),
+            F.coalesce(F.sum("bet"), F.lit(0)).alias("put_in"),
+            F.max("bb").alias("bb"),
+            F.max("game_type").alias("game_type"),
+        )
         .where("bb IS NOT NULL")
     )
+
+
+def win_rates(hands: DataFrame, player_actions: DataFrame, hand_events: DataFrame) -> DataFrame:
+    """Per player and game type: net chips, and big blinds won per 100 hands with their standard error."""
     big_blinds = F.col("net") / F.col("bb")
-    return per_hand.groupBy("player_id", "game_type").agg(
+    return net_chips(hands, player_actions, hand_events).groupBy("player_id", "game_type").agg(
         F.count(F.lit(1)).alias("hands"),
         F.sum("net").alias("net_chips"),
         (F.avg(big_blinds) * 100).alias("bb_per_100"),
@@ -60,6 +73,35 @@ def win_rates(hands: DataFrame, player_actions: DataFrame, hand_events: DataFram
     )
 
 
+def player_pairs(
+    hands: DataFrame, player_actions: DataFrame, hand_events: DataFrame, min_hands: int = MIN_HANDS
+) -> DataFrame:
+    """For players dealt into at least ``min_hands`` common hands: those hands, and the chips of their duels.
+
+    A duel is a common hand in which these two, and nobody else, put in chips by
+    their own actions. A hand has no more pairs than its seats allow, and pairs
+    are counted before they are shuffled."""
+    seats = net_chips(hands, player_actions, hand_events).groupBy(*HAND_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("player_id", "net", "put_in"))).alias("seats")
+    )
+    others = seats.select(
+        F.size(F.filter("seats", lambda s: s["put_in"] > 0)).alias("bettors"), "seats", F.posexplode("seats").alias("at", "a")
+    )
+    pairs = others.select("bettors", "a", F.explode(F.slice("seats", F.col("at") + 2, F.size("seats"))).alias("b"))
+    duel = (F.col("bettors") == 2) & (F.col("a.put_in") > 0) & (F.col("b.put_in") > 0)
+    return (
+        pairs.groupBy(F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b"))
+        .agg(
+            F.count(F.lit(1)).alias("hands_together"),
+            F.count_if(duel).alias("duels"),
+            F.count_if(duel & (F.col("a.net") > 0)).alias("won_a"),
+            F.sum(F.when(duel, F.col("a.net")).otherwise(0)).alias("net_a"),
+            F.sum(F.when(duel, F.col("b.net")).otherwise(0)).alias("net_b"),
+        )
+        .where(F.col("hands_together") >= min_hands)
+    )
+
+
 def tournament_of_hands(hands: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Each hand with the tournament that its recorder was in when it started.
 

@@ -13,9 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from handlog.operators import activity, actions, chips, hands, players, quality, results, sessionize
-from handlog.operators import reports, stats, streets, summary
+from handlog.operators import records, reports, stats, streets, styles, summary
 from handlog.plans.layers import build_layers, layer_counts, shared_scratch
-from handlog.plans.staging import stored
+from handlog.plans.staging import scratch_path, stored
 from handlog.sources import files
 from handlog.sources.hand_log import read_table
 from handlog.streaming import ingest
@@ -202,6 +202,15 @@ def hands_table(spark, folder):
     return _Staged(spark, folder).hands
 
 
+def hand_records(spark, folder, path: str | None = None):
+    """Write one JSON record per finished hand to ``path`` (a new scratch path when not given); the records read back."""
+    staged = _Staged(spark, folder)
+    nested = records.hand_records(staged.hands, staged.actions, staged.events)
+    path = path or scratch_path(spark, "hand_records")
+    nested.write.json(path, compression="gzip")
+    return spark.read.schema(nested.schema).json(path)
+
+
 # Actions.
 def decode_actions(spark, folder):
     return actions.decode_actions(_hand_events(spark, folder))
@@ -375,6 +384,15 @@ def win_rates(spark, folder):
     return chips.win_rates(staged.hands, staged.actions, staged.events)
 
 
+def player_pairs(spark, folder):
+    staged = _Staged(spark, folder)
+    return chips.player_pairs(staged.hands, staged.actions, staged.events)
+
+
+def player_styles(spark, folder):
+    return styles.player_styles(player_stats(spark, folder))
+
+
 def stack_trajectory(spark, folder):
     staged = _Staged(spark, folder)
     tournaments = read_table(spark, folder, "tournaments")
@@ -502,6 +520,23 @@ def quality_report(spark, folder, root: str | None = None):
     return quality.quality_report({"hand_log": _log(spark, folder), **stored})
 
 
+def refresh_from_landing(spark, folder, root: str | None = None):
+    """Take the landing files into the event log, rebuild the nine tables over all
+    events, count every declared rule's violations, and return the player statistics.
+
+    The landed log stays where it is; ``root`` holds the events that landing files
+    add to it (``events``), refused files and records (``quarantine``), the tables
+    and the counts (``violations``). With the same root, a second run adds nothing.
+    Violations are recorded and stop nothing."""
+    root = root or shared_scratch(spark, "refreshed")
+    landed, table = _log(spark, folder), f"{root}/events"
+    ingest.append_event_files(_landing(spark, folder), table, f"{root}/manifest", f"{root}/quarantine", landed)
+    log = landed.select(*files.LOG_COLUMNS).unionByName(ingest.read_ingested(spark, table))
+    tables = build_layers(spark, log, root).read_all(spark)
+    quality.quality_report({"hand_log": log, **tables}).write.mode("overwrite").parquet(f"{root}/violations")
+    return tables["player_stats"]
+
+
 # Reports.
 def daily_recorder_health(spark, folder):
     return reports.daily_recorder_health(_log(spark, folder))

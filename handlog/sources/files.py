@@ -14,11 +14,15 @@ array cannot be split, so parallelism comes from the number of files.
 from __future__ import annotations
 
 import json
+import posixpath
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from handlog.functions.codes import event_type_name
+from handlog.functions.time import event_time
 from handlog.schema import EVENT_SCHEMA
 
 RECORD_ARRAY = ArrayType(StringType())
@@ -36,6 +40,7 @@ LOG_COLUMNS = [
     "Progress", "ActionType", "Chip", "BetChip", "SeatIndex", "Game", "SeatUserIds", "Player",
     "CommunityCards", "Results",
 ]
+REQUIRED_COLUMNS = ["recorder_id", "timestamp", "ApiTypeId"]
 
 
 def stripped_content(content: Column | str = "content") -> Column:
@@ -44,6 +49,32 @@ def stripped_content(content: Column | str = "content") -> Column:
     return F.regexp_replace(F.regexp_replace(c, "^\\x{FEFF}", ""), "\\s+$", "")
 
 
+def literal_path(folder: str) -> str:
+    """The folder as a path to load: Spark reads brackets, braces, stars and question marks as patterns."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", folder)
+
+
+def landed_files(texts: DataFrame, folder: str) -> DataFrame:
+    """Landing rows from whole text files read below ``folder``, an absolute path or URL.
+
+    The file name is the path below the folder, the landing time the file's modification time."""
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root = posixpath.normpath(re.sub(scheme, "", folder)).lstrip("/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(F.ltrim(F.regexp_replace(path, scheme, ""), F.lit("/")), len(root) + 2, 1 << 30)
+    return texts.select(
+        F.ltrim(below, F.lit("/")).alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows of every ``*.json`` file that stands at any depth below ``folder`` now."""
+    texts = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    return landed_files(texts.text(literal_path(folder), wholetext=True), folder)
+
+
 def _is_one_array(text: Column) -> Column:
     """Whether the text is one JSON array and nothing else.
 
@@ -119,6 +150,15 @@ def parse_events(log_files: DataFrame) -> DataFrame:
     )
 
 
+def folder_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's event files as a typed source: parsed events with their time and type name.
+
+    Each call lists the folder anew, so files that landed since show up."""
+    events = parse_events(read_landing_folder(spark, folder))
+    named = {"timestamp": event_time().alias("event_timestamp"), "ApiTypeId": event_type_name().alias("ApiType")}
+    return events.select(*[c for name in events.columns for c in (name, named.get(name)) if c is not None])
+
+
 def audit_columns(log_files: DataFrame) -> DataFrame:
     """Per file: stripped content digest, validity, record count, status and the
     original of a re-delivery.
@@ -154,9 +194,18 @@ def landing_file_audit(log_files: DataFrame) -> DataFrame:
 
 
 def quarantine(audited: DataFrame) -> DataFrame:
-    """Invalid files with the reason they were refused."""
+    """Invalid files with the reason they were refused; they have no single position at fault."""
     return audited.where(F.col("status") == "invalid").select(
-        "file_name", "landed_at", F.lit("not a JSON array of objects").alias("reason")
+        "file_name", F.lit(None).cast("int").alias("file_pos"), "landed_at",
+        F.lit("not a JSON array of objects").alias("reason"),
+    )
+
+
+def incomplete(events: DataFrame) -> DataFrame:
+    """Event rows that belong to no recorder's stream, with the first field they lack."""
+    lacks = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in REQUIRED_COLUMNS])
+    return events.select(F.col("source_file").alias("file_name"), "file_pos", "landed_at", lacks.alias("reason")).where(
+        "reason IS NOT NULL"
     )
 
 

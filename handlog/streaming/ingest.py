@@ -18,7 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from handlog.plans.staging import stored
 from handlog.schema import LANDING_SCHEMA
-from handlog.sources.files import LOG_COLUMNS, audit_columns, events_of_files, quarantine
+from handlog.sources.files import (
+    LOG_COLUMNS,
+    REQUIRED_COLUMNS,
+    audit_columns,
+    events_of_files,
+    incomplete,
+    landed_files,
+    literal_path,
+    quarantine,
+)
 
 BATCH = "batch_id"
 MANIFEST = f"file_name string, _digest string, status string, {BATCH} bigint"
@@ -34,21 +43,16 @@ def landing_table_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def raw_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
-    """Landing rows from raw ``*.json`` files under ``folder``: the path from
-    ``rec/<recorder>/`` on is the file name and the file's modification time its landing time."""
-    return (
+    """Landing rows from raw ``*.json`` files as they appear at any depth below ``folder``."""
+    texts = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.json")
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-        .select(
-            F.regexp_extract(F.col("_metadata.file_path"), "^.*/(rec/\\d+/.*)$", 1).alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.col("value").alias("content"),
-        )
+        .load(literal_path(folder))
     )
+    return landed_files(texts, folder)
 
 
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -61,24 +65,37 @@ def _manifest(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST)
 
 
-def ingest_batch(files: DataFrame, batch_id: int, table: str, manifest: str, quarantined: str) -> None:
-    """Ingest one batch of landing files; replaying a batch id rewrites the same output."""
+def ingest_batch(
+    files: DataFrame, batch_id: int, table: str, manifest: str, quarantined: str, log: DataFrame | None = None
+) -> None:
+    """Ingest one batch of landing files; replaying a batch id rewrites the same output.
+
+    ``log`` is an event log that the table extends: files it holds already add
+    nothing, and records without a recorder, time or type are quarantined."""
     seen = _manifest(files.sparkSession, manifest).where(F.col(BATCH) < batch_id)
     audited = stored(audit_columns(files), "audit")
     known = seen.where("status != 'invalid'").select("_digest").distinct()
     fresh = audited.where("status = 'ok'").join(known, "_digest", "left_anti").select("file_name")
     refused = quarantine(audited.join(seen, ["file_name", "_digest"], "left_anti"))
+    if log is not None:
+        fresh = fresh.join(log.select(F.col("source_file").alias("file_name")).distinct(), "file_name", "left_anti")
     part = f"{BATCH}={batch_id}"
-    events = events_of_files(files.join(fresh, "file_name", "left_semi"))
-    events.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{table}/{part}")
+    events = events_of_files(files.join(fresh, "file_name", "left_semi")).select(*LOG_COLUMNS)
+    if log is not None:
+        events = stored(events, "landed")
+        refused = refused.unionByName(incomplete(events))
+        events = events.dropna(subset=REQUIRED_COLUMNS)
+    events.write.mode("overwrite").parquet(f"{table}/{part}")
     refused.write.mode("overwrite").parquet(f"{quarantined}/{part}")
     audited.select("file_name", "_digest", "status").write.mode("overwrite").parquet(f"{manifest}/{part}")
 
 
-def append_event_files(files: DataFrame, table: str, manifest: str, quarantined: str) -> None:
+def append_event_files(
+    files: DataFrame, table: str, manifest: str, quarantined: str, log: DataFrame | None = None
+) -> None:
     """Append the landing files that no earlier run has taken in; a repeated run adds nothing."""
     last = _manifest(files.sparkSession, manifest).agg(F.max(BATCH)).first()[0]
-    ingest_batch(files, 0 if last is None else last + 1, table, manifest, quarantined)
+    ingest_batch(files, 0 if last is None else last + 1, table, manifest, quarantined, log)
 
 
 def stream_ingest_event_files(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from handlog.operators import actions, chips, hands, players, results, sessionize, stats
-from tests.fixtures import BASE_MS, hand_rows, log_frame, repeated_hands
+from tests.fixtures import BASE_MS, SHOWDOWN_HAND, hand_rows, log_frame, repeated_hands
 
 TOURNAMENTS = "tournament_id bigint, recorder_id bigint, started_ms bigint, ended_ms bigint"
 DAY_MS = 86_400_000
@@ -27,6 +27,20 @@ def test_win_rates(spark):
     assert (one.hands, one.std_error) == (1, None)
 
 
+def test_player_pairs(spark):
+    # Made up: nobody but 103 and 105 bets in the first hands; 104 joins in two more.
+    three_way = [r if r[:2] != (304, 0) or r[2] != 3 else (304, 0, 3, 3, 100, 900, 150, 4, None) for r in SHOWDOWN_HAND]
+    rows = repeated_hands(2) + [
+        r for k in (5, 6) for r in hand_rows(hand_id=9100 + k, start_ms=BASE_MS + 100_000 * k, template=three_way)
+    ]
+    staged = _staged(spark, rows)
+    got = {(r.player_a, r.player_b): tuple(r)[2:] for r in chips.player_pairs(*staged, min_hands=4).collect()}
+    assert len(got) == 15 and {v[0] for v in got.values()} == {4}
+    assert got.pop((103, 105)) == (4, 2, 0, -1000, 1100)
+    assert set(got.values()) == {(4, 0, 0, 0, 0)}
+    assert chips.player_pairs(*staged, min_hands=5).isEmpty()
+
+
 def test_stack_trajectory(spark):
     rows = repeated_hands(2) + hand_rows(hand_id=9100, start_ms=BASE_MS + 2 * DAY_MS)
     rows += hand_rows(hand_id=9200, start_ms=BASE_MS + 5 * DAY_MS)
