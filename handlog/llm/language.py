@@ -14,6 +14,7 @@ from handlog.llm.arrow import pieces
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
 SLOT_BITS = 16
+PIECE_BYTES = 1 << 18
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -28,13 +29,15 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for piece in pieces(batch, "text", 1 << 20):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 langs = np.array(piece.column("lang").to_pylist())
-                slots, owner = _slots(piece.column("text").to_pylist())
-                for name in np.unique(langs):
+                names = np.unique(langs)
+                for name in names:
                     own = totals.setdefault(str(name), np.zeros((1 << SLOT_BITS) + 1, dtype=np.int64))
-                    own[:-1] += np.bincount(slots[(langs == name)[owner]], minlength=1 << SLOT_BITS)
                     own[-1] += np.count_nonzero(langs == name)
+                for slots, owner in _slots(piece.column("text").to_pylist()):
+                    for name in names:
+                        totals[str(name)][:-1] += np.bincount(slots[(langs == name)[owner]], minlength=1 << SLOT_BITS)
         for name, own in totals.items():
             used = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays(
@@ -68,7 +71,7 @@ def identify(docs: DataFrame, languages: list[str], log_odds: np.ndarray, doc_id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", 1 << 20):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 texts = piece.column("text").to_pylist()
                 best, sure = _classify(texts, model.value)
                 yield pa.RecordBatch.from_arrays(
@@ -84,26 +87,27 @@ def _classify(texts: list[str | None], model: np.ndarray) -> tuple[np.ndarray, n
     known = np.array([next(filter(str.isalpha, t or ""), None) is not None for t in texts], dtype=bool)
     if model.shape[1] == 0:
         return np.full(len(texts), -1), np.zeros(len(texts))
-    slots, owner = _slots(texts)
-    logs = np.empty((len(texts), model.shape[1]))
-    for k in range(model.shape[1]):
-        logs[:, k] = np.bincount(owner, weights=model[:-1, k][slots], minlength=len(texts)) + model[-1, k]
+    logs = np.tile(model[-1].astype(np.float64), (len(texts), 1))
+    for slots, owner in _slots(texts):
+        for k in range(model.shape[1]):
+            logs[:, k] += np.bincount(owner, weights=model[:-1, k][slots], minlength=len(texts))
     best = logs.argmax(axis=1)
     sure = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
     return np.where(known, best, -1), np.where(known, sure, 0.0)
 
 
-def _slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed character n-grams of all texts in lower case, and the text that each is from."""
+def _slots(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of n-gram: the hashed n-grams of all texts in lower case, and the text that each is from.
+
+    One length at a time, so that a very long text takes little memory."""
     texts = [f" {(t or '').lower()} " for t in texts]
     sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-    slots, owners, gram = [], [], np.zeros(len(letters), dtype=np.uint32)
+    gram = letters
     for n in range(1, max(ORDERS) + 1):
-        gram = (gram[: len(letters) - n + 1] * np.uint32(0x01000193)) ^ letters[n - 1 :] if n > 1 else letters
+        if n > 1:
+            gram = (gram[: len(letters) - n + 1] * np.uint32(0x01000193)) ^ letters[n - 1 :]
         if n in ORDERS:
             inside = owner[: len(gram)] == owner[n - 1 :]
-            slots.append(((gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS))[inside])
-            owners.append(owner[: len(gram)][inside])
-    return np.concatenate(slots), np.concatenate(owners)
+            yield ((gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS))[inside], owner[: len(gram)][inside]
