@@ -33,8 +33,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without their site's boilerplate lines."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without their site's boilerplate lines.
+
+    A document that would lose all its text stays whole: it may be one that the
+    site has many copies of, and the next stage keeps one of those.
+    """
+    cleaned = drop_boilerplate(docs.withColumn("whole", F.col("text")))
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("whole"))
+    return cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

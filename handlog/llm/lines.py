@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from handlog.plans.staging import stored
 
+#: Passages that a site repeats, such as licences and teasers, often stand on a few per cent of its pages only.
+RATIO = 0.01
+
 
 def boilerplate_lines(
-    pages: DataFrame, ratio: float = 0.1, least: int = 3, host: str = "source", text: str = "text"
+    pages: DataFrame, ratio: float = RATIO, least: int = 3, host: str = "source", text: str = "text"
 ) -> DataFrame:
     """host, lines: hashes of the lines that stand on at least `ratio` of a host's pages.
 
@@ -32,7 +35,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, ratio: float = 0.1, least: int = 3, host: str = "source", text: str = "text"
+    pages: DataFrame, ratio: float = RATIO, least: int = 3, host: str = "source", text: str = "text"
 ) -> DataFrame:
     """The same rows and columns, with the boilerplate lines taken out of the text.
 

@@ -45,3 +45,11 @@ def test_odd_rows(spark):
 def test_other_columns_are_kept(spark):
     pages = spark.createDataFrame([(i, "x", "a", i, "y") for i in range(4)], SCHEMA + ", host long, lines string")
     assert {tuple(r) for r in drop_boilerplate(pages).collect()} == {(i, "", "a", i, "y") for i in range(4)}
+
+
+def test_passage_on_a_few_per_cent_of_a_site_is_dropped(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    clean = {i: f"page {i}\nseen twice {i // 2}" for i in range(400)}
+    rows = [(i, f"{text}\n{passage}" if i % 40 == 0 else text, "a") for i, text in clean.items()]
+    got = drop_boilerplate(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {r.doc_id: r.text for r in got} == clean

@@ -19,3 +19,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in got} == set(range(8))
     assert [name for name, _ in corpus_pipeline.STAGES] == ["language", "lines", "near_duplicates", "decontamination", "packing"]
+
+
+def test_copies_on_one_site_keep_their_text_until_one_is_chosen(spark):
+    texts = ["one\ntwo"] * 5 + [f"menu\nown {i}" for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    got = corpus_pipeline.own_lines(spark, docs, "")
+    assert got.columns == docs.columns
+    want = ["one\ntwo"] * 5 + [f"own {i}" for i in range(5)]
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in got.collect()) == [(i, t, len(t)) for i, t in enumerate(want)]
