@@ -44,8 +44,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group whose shingles overlap by four fifths or more."""
+    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

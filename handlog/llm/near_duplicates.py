@@ -31,7 +31,7 @@ from handlog.plans.staging import stored
 
 SHINGLE = 5
 HASHES, STEP = 256, 32
-#: 25 bands of 5 hashes miss a pair of similarity 0.85 about once in 2 million.
+#: 25 bands of 5 hashes miss a pair of similarity 0.85 about once in 2 million, one of 0.8 about 5 times in 100,000.
 BANDS, BAND = 25, 5
 SMALL_BUCKET, BLOCK = 32, 1024
 

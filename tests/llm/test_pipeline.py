@@ -28,3 +28,14 @@ def test_copies_on_one_site_keep_their_text_until_one_is_chosen(spark):
     assert got.columns == docs.columns
     want = ["one\ntwo"] * 5 + [f"own {i}" for i in range(5)]
     assert sorted((r.doc_id, r.text, r.n_chars) for r in got.collect()) == [(i, t, len(t)) for i, t in enumerate(want)]
+
+
+def test_near_copies_from_four_fifths_on_go(spark):
+    def pair(i, changed):
+        words = [f"w{i}x{k}" for k in range(204)]
+        return [" ".join(words), " ".join("new" + w if k in range(20, 20 + 20 * changed, 20) else w for k, w in enumerate(words))]
+
+    # Of 200 shingles each, the first pair shares 180 (0.82 of the union), the second 175 (0.78).
+    texts = pair(0, 4) + pair(1, 5)
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 2, 3}
