@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handlog.llm import decontaminate, embeddings, language, lines, packing, perplexity, toxicity
+from handlog.llm import clustering, decontaminate, embeddings, language, lines, packing, perplexity, toxicity, urls
+from handlog.llm import codes as compression
 from handlog.llm import near_duplicates as minhash
 from handlog.llm.pseudonyms import pseudonymised
 from handlog.sources.hand_log import read_table
@@ -79,3 +82,38 @@ def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("handlog.pseudonym.key", "trial")
     return pseudonymised(read_table(spark, folder, "documents"), key)
+
+
+def _digest(numbers: np.ndarray) -> str:
+    """SHA-256 of the numbers, in order, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, with how tight its cluster and the whole clustering are."""
+    found, centroids = clustering.clusters(read_table(spark, folder, "embeddings"))
+    digests = spark.createDataFrame([(k, _digest(c)) for k, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    tight = found.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    whole = found.agg(F.try_sum("distance").alias("inertia"))
+    return (
+        found.join(F.broadcast(tight.join(digests, "cluster").join(whole)), "cluster")
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's short code, with its error and that of all embeddings of its label."""
+    found, books = compression.codes(read_table(spark, folder, "embeddings"))
+    errors = found.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return found.join(errors, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(books)).alias("codebooks_sha256")
+    )
+
+
+#: Which hosts and sections are wanted, as decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page by its URL alone: by rule, or by what the rules say of URLs like it."""
+    return urls.url_verdicts(read_table(spark, folder, "pages"), URL_RULES)
