@@ -1,13 +1,14 @@
 """Maintaining the staged hand events as event files land.
 
-A late file can change hand numbers, ids and validity of every later hand of
-its recorder, so each micro-batch (1) appends its rows to an event store under
-``<store>/batch_id=<n>`` and (2) rebuilds hand_events for exactly the
-recorders the batch touched, from everything stored for them, replacing those
-recorders' partitions of the output (dynamic partition overwrite). That replaces
-only partitions which get rows, so each touched recorder also writes a marker row
-without a hand: a recorder left without valid hands loses its old rows too.
-Readers skip the markers. Both writes are keyed by batch id or recorder, so a replayed batch rewrites the same files.
+Events are kept by hour of play and group of recorders. Within its hour, every event
+carries the number of deals so far, and a small table beside the events tells
+what each hour knows of its hands. Numbers of the whole stream, ids and validity
+come from merging that table when the events are read. A late file therefore
+changes nothing but the hours it has events for, however many hands follow.
+
+Each micro-batch (1) adds its rows to those of their hours under ``store`` and (2)
+reads the touched hours, and only those, to write their events and hands anew.
+Both writes replace whole partitions, so a replayed batch rewrites the same files.
 """
 
 from __future__ import annotations
@@ -15,13 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from handlog.operators.sessionize import HAND_EVENT_COLUMNS, hand_events
-from pyspark.sql.types import LongType, StructField, StructType
-
+from handlog.operators.sessionize import (
+    HAND_EVENT_COLUMNS,
+    HOUR_MS,
+    bucketed,
+    counted,
+    gameplay_filter,
+    hand_parts,
+    staged_columns,
+    with_hands,
+)
+from handlog.plans.staging import stored
 from handlog.schema import LOG_SCHEMA
 
 BATCH = "batch_id"
+#: Recorders are dealt into this many groups, so that a late file rewrites a part of its hour.
+GROUPS = 8
+PLACE = ["hour", "recorders"]
+_PLACE_FIELDS = [StructField("hour", LongType()), StructField("recorders", IntegerType())]
 
 
 def event_log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,25 +47,28 @@ def event_log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     )
 
 
+def _replace(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write the rows in place of the partitions that they fall into."""
+    dealt = rows.repartition(*PLACE)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
 def stage_batch(rows: DataFrame, batch_id: int, store: str, out: str) -> None:
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(f"{store}/{BATCH}={batch_id}")
-    touched = rows.select("recorder_id").distinct()
-    events = (
-        spark.read.schema(StructType([*LOG_SCHEMA.fields, StructField(BATCH, LongType())]))
-        .parquet(store)
-        .where(F.col(BATCH) <= batch_id)
-        .drop(BATCH)
-        .join(touched, "recorder_id", "left_semi")
-    )
-    (
-        hand_events(events)
-        .unionByName(touched, allowMissingColumns=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("recorder_id")
-        .parquet(out)
+    hour = F.coalesce(F.floor(F.col("timestamp") / HOUR_MS), F.lit(-1))
+    placed = gameplay_filter(rows).withColumns(
+        {"hour": hour, "recorders": F.pmod(F.xxhash64("recorder_id"), F.lit(GROUPS)).cast("int"), BATCH: F.lit(batch_id)}
     )
+    _replace(placed, store, *PLACE, BATCH)
+    touched = [f"{store}/hour={h}/recorders={r}" for h, r in placed.select(*PLACE).distinct().collect()]
+    if not touched:
+        return
+    schema = StructType([*LOG_SCHEMA.fields, *_PLACE_FIELDS, StructField(BATCH, LongType())])
+    events = spark.read.schema(schema).option("basePath", store).parquet(*touched).where(F.col(BATCH) <= batch_id)
+    events = stored(counted(bucketed(events.drop(BATCH))), "touched-hours")
+    _replace(events, f"{out}/events", *PLACE)
+    place = events.groupBy("recorder_id", "_bucket").agg(*[F.first(c).alias(c) for c in PLACE])
+    _replace(hand_parts(events).join(place, ["recorder_id", "_bucket"]), f"{out}/hands", *PLACE)
 
 
 def stream_hand_events(
@@ -68,6 +85,5 @@ def stream_hand_events(
 
 def read_staged(spark: SparkSession, out: str) -> DataFrame:
     """The maintained hand_events table, in its column order."""
-    df = spark.read.parquet(out).where("hand_sequence IS NOT NULL")
-    df = df.withColumn("recorder_id", F.col("recorder_id").cast("long"))
-    return df.select(*HAND_EVENT_COLUMNS)
+    events, parts = (spark.read.parquet(f"{out}/{table}") for table in ("events", "hands"))
+    return staged_columns(with_hands(events, parts)).select(*HAND_EVENT_COLUMNS)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from handlog.operators import actions, hands, players, results, sessionize, stats, streets, summary
-from tests.fixtures import hand_rows, log_frame, repeated_hands
+from tests.fixtures import BASE_MS, hand_rows, log_frame, repeated_hands
 
 
 def _tables(spark, rows):
@@ -167,11 +168,28 @@ def test_repeated_landing_changes_nothing(spark):
     assert once.exceptAll(twice).count() == 0
 
 
-def test_bucket_width_does_not_change_numbering(spark):
-    log = log_frame(spark, repeated_hands(4))
-    wide = sessionize.sequence_events(log).drop("_bucket")
-    narrow = sessionize.sequence_events(log, bucket_ms=1000).drop("_bucket")
-    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("split", [{"bucket_ms": 1000}, {"bucket_ms": 7000}, {"most": 10}, {"bucket_ms": 7000, "most": 2}])
+def test_how_the_work_is_split_does_not_change_it(spark, split):
+    """Hands run across many buckets and slices; one has a slow action at an edge, one has no result."""
+    rows = repeated_hands(4) + hand_rows(hand_id=1, start_ms=BASE_MS + 500_000, gaps_ms={5: 21_000})
+    rows += hand_rows(hand_id=2, start_ms=BASE_MS + 600_000, drop=(17,)) + hand_rows(hand_id=3, start_ms=BASE_MS + 700_000)
+    log = log_frame(spark, rows + rows[:30])
+    assert _same(sessionize.sequence_events(log), sessionize.sequence_events(log, **split))
+    assert _same(sessionize.hand_events(log), sessionize.hand_events(log, **split))
+
+
+def test_a_crowded_hour_is_dealt_to_several_tasks(spark):
+    """Half of the rows lie in one hour of one recorder, and half of those are copies of one record."""
+    crowd = repeated_hands(30)
+    others = [r for k in range(20) for r in hand_rows(hand_id=k, start_ms=BASE_MS + k * 7_200_000, recorder=2 + k)]
+    log = log_frame(spark, crowd + [crowd[5]] * 500 + others)
+    parts = sessionize.bucketed(log, most=100).where("recorder_id = 1").groupBy("_bucket").count().collect()
+    assert len(parts) >= 4 and max(p["count"] for p in parts) <= 300
+    assert _same(sessionize.hand_events(log), sessionize.hand_events(log, most=100))
 
 
 def test_tied_timestamps_order_by_file_then_position(spark):

@@ -4,6 +4,7 @@ late files and files that land twice."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from handlog.operators import sessionize
 from handlog.sources import files
@@ -69,3 +70,19 @@ def test_a_late_file_that_invalidates_the_only_hand_clears_it(spark, scratch_dir
         staged_stream.stream_hand_events(staged_stream.event_log_stream(spark, landing), **paths).awaitTermination()
         staged = {r.recorder_id for r in staged_stream.read_staged(spark, paths["out"]).collect()}
         assert staged == ({1, 2} if chunk is not missing else {2})
+
+
+def test_a_late_file_reads_its_own_hours_only(spark, scratch_dir):
+    """A late hand shifts the numbers of all later ones, whose stored hours can no longer be read."""
+    hours = [BASE_MS + k * 3_600_000 for k in range(4)]
+    early = [r for k in (0, 2, 3) for r in hand_rows(hand_id=k, start_ms=hours[k])]
+    late = hand_rows(hand_id=1, start_ms=hours[1])
+    store, out = f"{scratch_dir}/store", f"{scratch_dir}/out"
+    staged_stream.stage_batch(log_frame(spark, early), 0, store, out)
+    for file in Path(store).rglob(f"hour={hours[3] // 3_600_000}/**/*.parquet"):
+        file.write_text("made up for the test: not a Parquet file")
+    staged_stream.stage_batch(log_frame(spark, late), 1, store, out)
+    staged_stream.stage_batch(log_frame(spark, late), 1, store, out)
+    got = staged_stream.read_staged(spark, out)
+    assert _same(got, sessionize.hand_events(log_frame(spark, early + late)))
+    assert {r.hand_sequence for r in got.where("hand_id = 3").collect()} == {4}
