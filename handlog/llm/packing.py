@@ -30,6 +30,8 @@ KNOWN_WORDS = 200_000
 #: How byte-level BPE splits texts before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = re.compile(r" (?=\S)")
+#: White space as Unicode defines it, in runs that would overflow the splitter's stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class Words:
@@ -52,7 +54,9 @@ class Words:
         values = {letter: value for value, letter in enumerate(_byte_letters())}
         ranks = {bytes(values[x] for x in token): rank for rank, token in enumerate(tokens)}
         self.ids = [model["vocab"][token].to_bytes(4, "little") for token in tokens]
-        self.encode_word = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = lambda name, split: tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
+        self.encode_word = encoding("words", SPLIT).encode_ordinary
+        self.encode_space = encoding("space", r"\s+").encode_ordinary
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -67,7 +71,14 @@ class Words:
         return [self._ids(words[0]) + b"".join(map(look, words[1:])) for words in split]
 
     def _ids(self, text: str) -> bytes:
-        return b"".join([self.ids[rank] for rank in self.encode_word(text)])
+        ranks, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last white space before a word is split off.
+            end = run.end() - (run.end() < len(text))
+            ranks += self.encode_word(text[done : run.start()]) + self.encode_space(text[run.start() : end])
+            done = end
+        ranks += self.encode_word(text[done:] if done else text)
+        return b"".join([self.ids[rank] for rank in ranks])
 
 
 def _byte_letters() -> list[str]:

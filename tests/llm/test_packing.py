@@ -53,3 +53,14 @@ def test_odd_rows(spark, tokenizer):
     same = spark.createDataFrame([(None, "a", 1), (1, "a", 1), (1, "a", 1)], "doc_id long, text string, length long")
     assert [r.length for r in pack(same, tokenizer).collect()] == [2, 2, 2]
     assert pack(same.limit(0), tokenizer).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_very_long_white_space(spark, tokenizer, space):
+    """The tokenizer is tried with short runs, as it splits long ones in the same way."""
+    runs = [f"a{space * n}b{space * n}" for n in (999, 1000, 1001)] + [space * 1500, f"{space * 1200} \n b"]
+    round_trip(spark, list(enumerate(runs)), tokenizer, 64)
+    long = [space * 2_000_000, f"a{space * 2_000_000}b"]
+    rows = spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")
+    got = {r.doc_id: r.doc_tokens for r in pack(rows, tokenizer).collect()}
+    assert 1 < got[0] < got[1]
