@@ -18,7 +18,8 @@ ROUNDS = 8
 
 #: What is looked for, by kind. A match never starts or ends within a longer word or number.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # Without repeated groups, as matching one takes a stack as deep as it is long.
+    "email": r"(?<!%)[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)",
     "date": r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d",
     "phone": r"\+\d{1,3} ?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}",
@@ -41,7 +42,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     pseudonym with a right one, any other number one without. E-mail addresses
     keep their domain and long hexadecimal tokens their length; both get a keyed
     digest. Invalid dates and all other text stay as they are. A NULL text stays
-    NULL with n_replaced 0.
+    NULL with n_replaced 0. A column n_replaced that was there before is replaced.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     between = F.split(F.col(text), ANY, -1)

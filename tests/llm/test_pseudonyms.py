@@ -58,3 +58,16 @@ def test_equal_values_stay_linked_and_the_rest_stays(spark):
 def test_empty_table_and_other_columns(spark):
     rows = spark.createDataFrame([], "text string, a long, b long")
     assert pseudonymised(rows, KEY).columns == ["text", "a", "b", "n_replaced"] and pseudonymised(rows, KEY).count() == 0
+
+
+def test_very_long_matches_and_near_matches(spark):
+    # Made up for the test.
+    dots, local = "x@" + "a." * 100_000, "a.%" * 100_000
+    (one, n), (two, m), (three, k) = replaced(spark, [dots, dots + "com", f"{local}@b.org"])
+    assert (one, n) == (dots, 0)
+    assert m == 1 and two.endswith(dots[1:] + "com") and k == 1 and three.endswith("@b.org") and len(three) < 100
+
+
+def test_a_column_of_the_same_name_is_replaced(spark):
+    rows = spark.createDataFrame([("on 2024-02-29", 7)], "text string, n_replaced int")
+    assert pseudonymised(rows, KEY).select("n_replaced").first()[0] == 1
