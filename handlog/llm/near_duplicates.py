@@ -10,8 +10,8 @@ Copies are collapsed first, and no group is ever expanded into all its pairs:
 * Every member of a bucket is compared with the bucket's first member; buckets
   of at most 32 members are compared in full.
 * What that leaves open in larger buckets are pairs of members that no chain of
-  links joins yet. Those members are compared in blocks, signatures against
-  signatures, and again only survivors leave the block.
+  links joins yet. Those members are compared in blocks, first by signature, then
+  exactly, and a block sends on no more links than it takes to join its members.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ SHINGLE = 5
 HASHES, STEP = 256, 32
 #: 25 bands of 5 hashes miss a pair of similarity 0.85 about once in 2 million, one of 0.8 about 5 times in 100,000.
 BANDS, BAND = 25, 5
-SMALL_BUCKET, BLOCK = 32, 1024
+#: A block holds about so many members, and shingles.
+SMALL_BUCKET, BLOCK, BLOCK_SHINGLES = 32, 1024, 4_000_000
 
 _MULTIPLIERS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -62,7 +63,7 @@ def near_duplicates(
     groups = _copies(prints)
     nodes = stored(
         prints.join(groups.select(F.col("node").alias("id"), "low", "high"), ["id", "low", "high"])
-        .dropDuplicates(["id"]).select(F.col("id").alias("node"), "bands", "signature"),
+        .dropDuplicates(["id"]).select(F.col("id").alias("node"), "n_shingles", "bands", "signature"),
         "minhash-nodes",
     )
     members = stored(_members(nodes), "minhash-buckets")
@@ -72,8 +73,7 @@ def near_duplicates(
     sets = stored(_sets(rows.join(needed.distinct(), "id")), "shingles")
     links = stored(_confirmed(likely, sets, percent), "minhash-links")
     labels = components(links)
-    rest = stored(_rest(large, labels, nodes, percent, miss), "minhash-rest")
-    more = stored(_confirmed(rest, sets, percent), "minhash-links")
+    more = stored(_rest(large, labels, nodes, sets, percent, miss), "minhash-links")
     if not more.isEmpty():
         labels = components(links.unionByName(more))
     found = groups.join(labels, "node", "left").select("low", "high", F.coalesce("component", "node").alias("component"))
@@ -142,9 +142,11 @@ def _copies(prints: DataFrame) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """bucket, node, size, pivot: the members of every bucket that holds more than one."""
-    rows = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("pivot"))
+    """bucket, node, size, pivot, blocks: the members of every bucket that holds more than one."""
+    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("pivot"), blocks.alias("blocks"))
+    rows = rows.drop("n_shingles")
     return rows.join(buckets.where("size > 1"), "bucket")
 
 
@@ -218,15 +220,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for i, (left, right) in enumerate(zip(batch.column("left"), batch.column("right"))):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
-                short, long = (x, y) if len(x) < len(y) else (y, x)
-                if 100 * len(short) >= percent * len(long) and len(short):
-                    at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-                    shared = int(np.count_nonzero(long[at] == short))
-                    if 100 * shared >= percent * (len(x) + len(y) - shared):
-                        kept.append(i)
+            left, right = ([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in batch.column(c)] for c in ("left", "right"))
+            kept = [i for i, (x, y) in enumerate(zip(left, right)) if len(x) and len(y) and _similar(x, [y], percent)[0]]
             yield batch.select(["a", "b"]).take(pa.array(kept, type=pa.int64()))
 
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -234,47 +229,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").select("a", "b", "left", "right").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def _rest(large: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Likely pairs within large buckets whose members no chain of links joins yet."""
+def _rest(large: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links within large buckets between members that no chain of links joins yet; of several that join the same groups, one."""
     kind, fewest = dict(nodes.dtypes)["node"], fewest_matches(percent, miss)
     labelled = stored(
-        large.join(labels, "node", "left").select("bucket", "size", "node", F.coalesce("component", "node").alias("label")),
+        large.join(labels, "node", "left").select("bucket", "blocks", "node", F.coalesce("component", "node").alias("label")),
         "minhash-open",
     )
     split = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    carried = ["bucket", "node", "label", "bands", "signature", "shingles", "own"]
     members = (
         labelled.join(split.select("bucket"), "bucket")
         .join(nodes, "node")
-        .select("bucket", "node", "label", "bands", "signature", own.alias("own"), F.explode(_range(blocks)).alias("other"))
-        .select("bucket", "node", "label", "bands", "signature", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+        .join(sets.withColumnRenamed("id", "node"), "node")
+        .withColumn("own", own)
+        .select(*carried, F.explode(_range(F.col("blocks"))).alias("other"))
+        .select(*carried, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         bucket, x, y = (table.column(c)[0].as_py() for c in ("bucket", "x", "y"))
         own = table.column("own").to_numpy()
-        label = table.column("label").to_numpy()
+        group = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
         bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         signature = fixed_rows(table.column("signature"), np.uint8, HASHES)
+        shingles = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
         band = int(np.argmax(bands[0] == bucket))
         rows, columns = np.flatnonzero(own == x), np.flatnonzero(own == y)
-        first, second = [], []
+        links = []
         for i in rows:
             others = columns[columns > i] if x == y else columns
-            others = others[label[others] != label[i]]
+            others = others[group[others] != group[i]]
             # A pair that meets in several buckets is compared in the first of them.
             others = others[~(bands[others, :band] == bands[i, :band]).any(axis=1)]
             alive = others[_survivors(signature, signature, np.full(len(others), i), others, fewest)]
-            first.append(np.full(len(alive), i))
-            second.append(alive)
+            for j in alive[_similar(shingles[i], [shingles[j] for j in alive], percent)]:
+                if group[j] != group[i]:
+                    links.append((i, j))
+                    group[group == group[j]] = group[i]
         node = table.column("node").combine_chunks()
-        pick = lambda parts: node.take(pa.array(np.concatenate(parts) if parts else [], type=pa.int64()))
-        return pa.table({"a": pick(first), "b": pick(second)})
+        pick = lambda side: node.take(pa.array([link[side] for link in links], type=pa.int64()))
+        return pa.table({"a": pick(0), "b": pick(1)})
 
     return members.groupBy("bucket", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets overlap enough with this one; all are sorted and none is empty."""
+    if not others:
+        return np.zeros(0, dtype=bool)
+    sizes = np.array([len(o) for o in others])
+    flat = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+    shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * shared >= percent * (len(one) + sizes - shared)
+
+
 def _range(n: Column) -> Column:
     return F.sequence(F.lit(0), n - 1)

@@ -64,6 +64,17 @@ def test_large_group_of_near_copies_keeps_every_link(spark, monkeypatch, small,
     compare(spark, variants(2, [150, 3, 1]))
 
 
+def test_a_template_just_below_the_threshold_sends_on_few_pairs(spark, monkeypatch):
+    """Every two of the 300 pages share 80 to 84 % of their shingles; six of them are near copies of a seventh."""
+    shared = [f"w{i}" for i in range(400)]
+    pages = [" ".join(shared + [f"x{i}.{k}" for k in range(37 + i % 12)]) for i in range(300)]
+    pages += [f"{pages[0]} {i}" for i in range(6)]
+    emitted, rest = [], module._rest
+    monkeypatch.setattr(module, "_rest", lambda *args: emitted.append(rest(*args)) or emitted[-1])
+    found = compare(spark, list(enumerate(pages)))
+    assert len({row[2] for row in found}) == 300 and emitted[0].count() <= len(pages)
+
+
 def test_odd_rows(spark):
     text = "the quick brown fox jumps over it"
     compare(spark, [(1, None), (2, ""), (3, " \t\n"), (4, "two words"), (5, "Two\nWORDS"), (6, text), (6, text), (7, text + " é")])
