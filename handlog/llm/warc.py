@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from handlog.plans.staging import stored
+
 #: Header fields that a 304 answer may update in the stored response.
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 #: Query parameters that only track where a visitor came from.
@@ -75,21 +77,27 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
         .when(modified.isNotNull(), F.when(modified.eqNullSafe(theirs["modified"]), "resolved").otherwise("changed"))
         .otherwise("unverifiable")
     )
-    answered = matched.select(
-        "record_id", "canonical_url", "captured", outcome.alias("outcome"), theirs["record_id"].alias("refers_to"), F.col("headers").alias("newer")
-    ).withColumn("source", F.when(F.col("outcome") == "resolved", F.col("refers_to")))
-    needed = answered.where("source is not null").select("source").distinct()
+    # Stored without payloads, as it is read once for the resolved rows and once for the others.
+    answered = stored(
+        matched.select(
+            "record_id", "canonical_url", "captured", outcome.alias("outcome"),
+            theirs["record_id"].alias("refers_to"), F.col("headers").alias("newer"),
+        ),
+        "revisits",
+    )
+    resolved = answered.where("outcome = 'resolved'")
+    needed = resolved.select("refers_to").distinct()
     bodies = (
         own.where(full)
-        .select(F.col("record_id").alias("source"), "headers", "payload")
-        .join(needed, "source")
-        .dropDuplicates(["source"])
+        .select(F.col("record_id").alias("refers_to"), "headers", "payload")
+        .join(needed, "refers_to")
+        .dropDuplicates(["refers_to"])
     )
     permitted = F.map_filter("newer", lambda name, _: name.isin(*PERMITTED))
     kept = F.map_filter("headers", lambda name, _: ~F.array_contains(F.map_keys(permitted), name))
-    return answered.join(bodies, "source", "left").select(
-        "record_id", "canonical_url", "captured", "outcome", "refers_to", F.map_concat(kept, permitted).alias("headers"), "payload"
-    )
+    columns = ["record_id", "canonical_url", "captured", "outcome", "refers_to"]
+    whole = resolved.join(bodies, "refers_to").select(*columns, F.map_concat(kept, permitted).alias("headers"), "payload")
+    return whole.unionByName(answered.where("outcome != 'resolved'").select(*columns), allowMissingColumns=True)
 
 
 def _latest_before(seen: DataFrame) -> DataFrame:
