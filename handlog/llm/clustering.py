@@ -107,7 +107,7 @@ def clusters(
         first = rows.orderBy("vector").limit(k).collect()
     centroids = np.array([r["vector"] for r in first], dtype=np.int64).reshape(-1, width)
     if not len(centroids):
-        return rows.selectExpr("id", "0 as cluster", "0L as distance").where("false"), centroids
+        return rows.select(F.col("id").alias(vec_id), F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")).limit(0), centroids
     simplex = Simplex(centroids)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

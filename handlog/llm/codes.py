@@ -99,7 +99,8 @@ def codes(
     books = first.reshape(-1, parts, width // parts).transpose(1, 0, 2)
     schema = f"id {kinds['id']}, label {kinds['label']}, code string, error long"
     if not one:
-        return rows.selectExpr("id", "label", "'' as code", "0L as error").where("false"), books
+        none = [F.lit("").alias("code"), F.lit(0).cast("long").alias("error")]
+        return rows.select(F.col("id").alias(vec_id), F.col("label").alias(label), *none).limit(0), books
     whole = stored(rows, "whole-vectors")
     cut = lambda batch: matrix(batch, "vector", width).reshape(-1, parts, width // parts)
     for _ in range(rounds):

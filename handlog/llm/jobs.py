@@ -92,12 +92,12 @@ def _digest(numbers: np.ndarray) -> str:
 def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's cluster, with how tight its cluster and the whole clustering are."""
     found, centroids = clustering.clusters(read_table(spark, folder, "embeddings"))
-    digests = spark.createDataFrame([(k, _digest(c)) for k, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
-    tight = found.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
-    whole = found.agg(F.try_sum("distance").alias("inertia"))
-    return (
-        found.join(F.broadcast(tight.join(digests, "cluster").join(whole)), "cluster")
-        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    tight = dict(found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(19,0)"))).collect())
+    sizes = {k: int(total) for k, total in tight.items()}
+    rows = [(k, sizes[k], sum(sizes.values()), _digest(centroids[k])) for k in sizes]
+    of_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(of_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
 
 
