@@ -6,13 +6,15 @@ continuation-bet test can read the same player's preflop actions without a
 second pass.
 
 Hand features need the previous action of the hand and each player's preflop
-raiser status, which are windows. The actions are hash-partitioned once by
-hand_id; every window and aggregate after that is keyed by hand_id plus other
-columns and reuses that partitioning.
+raiser status, which are windows. These are partitioned by hand_id alone, and every
+aggregate and join after that is keyed by hand_id plus other columns, so actions
+are shuffled once, or not at all where they are stored in buckets of hand_id.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,24 +108,25 @@ def street_cbet(player_actions: DataFrame) -> DataFrame:
 
 
 def _annotated_actions(player_actions: DataFrame) -> DataFrame:
-    """Actions partitioned by hand_id, with the previous action of the hand (by
-    per-street number, then phase) and whether it was a BET or RAISE by a
-    player who bet or raised preflop in that hand_id."""
-    name, phase = F.col("action_name"), F.col("phase")
-    by_hand_id = player_actions.repartition("hand_id")
-    per_player = Window.partitionBy("hand_id", "player_id")
-    in_hand = Window.partitionBy("hand_id", *HAND_KEY).orderBy("action_order", "phase")
-    # An unresolved (NULL) actor is nobody's preflop raise.
-    raiser = F.when(
-        F.col("player_id").isNotNull(),
-        F.max(((phase == 0) & name.isin(*BET_OR_RAISE)).cast("int")).over(per_player),
-    ).otherwise(0)
+    """Actions with the previous action of the hand (by per-street number, then
+    phase) and whether it was a BET or RAISE by a player who bet or raised preflop
+    in that hand_id.
+
+    Everything is taken from one window by hand_id; hands that share an id lie one
+    after the other in it."""
+    name = F.col("action_name")
+    by_id = Window.partitionBy("hand_id").orderBy(*HAND_KEY, "action_order", "phase")
+    everything = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    raiser = F.when((F.col("phase") == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))
+    previous = F.lag(F.struct(*HAND_KEY, "action_name", "player_id")).over(by_id)
+    same_hand = reduce(lambda a, b: a & b, [F.col("_previous")[k] == F.col(k) for k in HAND_KEY])
     return (
-        by_hand_id.withColumn("_preflop_raiser", raiser)
-        .withColumn("prev_action_name", F.lag("action_name").over(in_hand))
+        player_actions.withColumns({"_previous": previous, "_raisers": F.collect_set(raiser).over(everything)})
+        .withColumn("_previous", F.when(same_hand, F.col("_previous")))
+        .withColumn("prev_action_name", F.col("_previous.action_name"))
         .withColumn(
             "_prev_raiser_bet",
-            F.lag(name.isin(*BET_OR_RAISE) & (F.col("_preflop_raiser") == 1)).over(in_hand),
+            F.col("prev_action_name").isin(*BET_OR_RAISE) & F.array_contains("_raisers", F.col("_previous.player_id")),
         )
     )
 
@@ -206,15 +209,16 @@ def position_name(seat: Column, button: Column, sb: Column, bb: Column) -> Colum
 def table_position(player_actions: DataFrame, hands: DataFrame) -> DataFrame:
     """Position of each distinct (hand_id, player_id, seat_index) of a known hand.
 
-    A reused hand_id takes the seats of its earliest hand."""
+    Of several hands with one hand_id, the seats are those of the hand the player
+    acted in, and of the earliest if they acted in more than one."""
+    key = F.struct(*HAND_KEY)
     seats = hands.groupBy("hand_id").agg(
-        F.min_by(
-            F.struct("button_seat", "sb_seat", "bb_seat"),
-            F.struct("start_timestamp", *HAND_KEY),
-        ).alias("s")
+        F.sort_array(F.collect_list(F.struct("start_timestamp", key.alias("key"), "button_seat", "sb_seat", "bb_seat"))).alias("_hands")
     )
-    acting = player_actions.select("hand_id", "player_id", "seat_index").distinct()
-    return acting.join(seats, "hand_id").select(
+    acted = F.min(F.struct("event_timestamp", key.alias("key")))["key"].alias("_acted")
+    acting = player_actions.groupBy("hand_id", "player_id", "seat_index").agg(acted)
+    own = F.filter("_hands", lambda h: h["key"] == F.col("_acted"))
+    return acting.join(seats, "hand_id").withColumn("s", F.coalesce(F.get(own, F.lit(0)), F.col("_hands")[0])).select(
         "hand_id",
         "player_id",
         "seat_index",

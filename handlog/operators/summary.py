@@ -1,9 +1,9 @@
 """Per-hand summary: showdown, participation and street reach.
 
-The action-side figures (active, VPIP and PFR players, phases) come from one
-aggregate of the action table by hand_id, and the result-side figures from one
-aggregate of the results table by hand_id. Both outputs are partitioned by
-hand_id, so joining them to the hands table costs one shuffle of that table.
+Distinct players are counted by grouping by (hand_id, player_id) first and by
+hand_id then; sets of streets are bit masks. All of it is keyed by hand_id, so
+each table is shuffled once, or not at all where it is stored in buckets of
+hand_id.
 """
 
 from __future__ import annotations
@@ -14,30 +14,28 @@ from pyspark.sql import functions as F
 from handlog.schema import BET_OR_RAISE, VOLUNTARY
 
 
-def _distinct(values: Column | str) -> Column:
-    """Distinct non-NULL values in a hand. A hand has a handful of players and
-    streets, so small sets cost less than Spark's distinct counts, which repeat
-    every row once per counted column."""
-    return F.array_size(F.collect_set(values)).cast("long")
+def _any(condition: Column) -> Column:
+    return F.coalesce(F.max(condition), F.lit(False))
 
 
-def _result_aggregates() -> list[Column]:
+def _results_by_hand(hand_results: DataFrame) -> DataFrame:
     reward = F.col("reward_chip")
-    winners = F.count_if(reward > 0)
-    return [
-        _distinct("player_id").alias("players_at_showdown"),
+    per_player = hand_results.where(F.col("hand_id").isNotNull()).groupBy("hand_id", "player_id").agg(
+        F.count_if(reward > 0).alias("_wins"),
+        F.sum(reward).alias("_reward"),
+        F.max("hand_ranking").alias("_ranking"),
+    )
+    listed = F.col("player_id").isNotNull()
+    winners = F.sum("_wins")
+    return per_player.groupBy("hand_id").agg(
+        F.count_if(listed).alias("players_at_showdown"),
         winners.alias("winners_at_showdown"),
         winners.alias("winners_count"),
-        F.coalesce(F.sum(reward), F.lit(0)).cast("long").alias("total_profit"),
-        F.max("hand_ranking").alias("winning_hand_strength"),
-        F.sum(reward).alias("final_pot"),
-        F.max(F.when(reward > 0, 1).otherwise(0)).alias("_any_winner"),
-        _distinct(F.when(reward.isNotNull(), F.col("player_id"))).alias("_rewarded_players"),
-    ]
-
-
-def _results_by_hand(hand_results: DataFrame) -> DataFrame:
-    return hand_results.where(F.col("hand_id").isNotNull()).groupBy("hand_id").agg(*_result_aggregates())
+        F.coalesce(F.sum("_reward"), F.lit(0)).alias("total_profit"),
+        F.max("_ranking").alias("winning_hand_strength"),
+        F.sum("_reward").alias("final_pot"),
+        F.count_if(listed & F.col("_reward").isNotNull()).alias("_rewarded_players"),
+    )
 
 
 def showdown_summary(hand_results: DataFrame) -> DataFrame:
@@ -58,50 +56,44 @@ def final_pot(hand_results: DataFrame) -> DataFrame:
     )
 
 
-def _action_aggregates() -> list[Column]:
+def _actions_by_hand(player_actions: DataFrame, hands: DataFrame | None = None) -> DataFrame:
+    """Participation and streets per hand_id. Without `hands`, checks in the big blind don't involve a player."""
     name, phase = F.col("action_name"), F.col("phase")
-    involved = (
-        name.isin("BET", "RAISE", "CALL", "ALL_IN")
-        | ((name == "CHECK") & (phase > 0))
-        | ((name == "CHECK") & (phase == 0) & (F.col("seat_index") == F.col("_bb_seat")))
+    involved = name.isin("BET", "RAISE", "CALL", "ALL_IN") | ((name == "CHECK") & (phase > 0))
+    rows = player_actions
+    if hands is not None:
+        rows = rows.join(hands.select("hand_id", F.col("bb_seat").alias("_bb_seat")).distinct(), "hand_id", "left")
+        involved = involved | ((name == "CHECK") & (phase == 0) & (F.col("seat_index") == F.col("_bb_seat")))
+    # Streets are bits, so that sets of them are numbers.
+    street = F.expr("shiftleft(1, phase)")
+    per_player = rows.groupBy("hand_id", "player_id").agg(
+        _any(involved).alias("_involved"),
+        _any(name.isin("ALL_IN", "CALL")).alias("_called"),
+        _any((phase == 0) & name.isin(*VOLUNTARY)).alias("_vpip"),
+        _any((phase == 0) & name.isin(*BET_OR_RAISE)).alias("_pfr"),
+        F.max("phase").alias("_last"),
+        F.bit_or(street).alias("_streets"),
+        F.bit_or(F.when(name.isin(*BET_OR_RAISE), street)).alias("_bet_streets"),
     )
-    return [
-        _distinct(F.when(involved, F.col("player_id"))).alias("_involved"),
-        F.max(F.when(name == "ALL_IN", 2)).alias("_all_in_floor"),
-        F.max(F.when(name == "CALL", 2)).alias("_call_floor"),
-        _distinct(F.when((phase == 0) & name.isin(*VOLUNTARY), F.col("player_id"))).alias(
-            "vpip_players"
-        ),
-        _distinct(F.when((phase == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))).alias(
-            "pfr_players"
-        ),
-        F.max("phase").alias("last_phase"),
-        _distinct("phase").alias("total_phases"),
-        _distinct(F.when(name.isin(*BET_OR_RAISE), phase)).alias("betting_phases"),
-    ]
-
-
-def _actions_by_hand(player_actions: DataFrame, hands: DataFrame) -> DataFrame:
-    bb_seats = hands.select("hand_id", F.col("bb_seat").alias("_bb_seat")).dropDuplicates()
-    return (
-        player_actions.join(bb_seats, "hand_id", "left")
-        .groupBy("hand_id")
-        .agg(*_action_aggregates())
+    players = lambda flag: F.count_if(F.col("player_id").isNotNull() & F.col(flag))
+    streets = lambda bits: F.coalesce(F.bit_count(F.bit_or(bits)), F.lit(0)).cast("long")
+    return per_player.groupBy("hand_id").agg(
+        players("_involved").alias("_involved"),
+        _any(F.col("_called")).alias("_called"),
+        players("_vpip").alias("vpip_players"),
+        players("_pfr").alias("pfr_players"),
+        F.max("_last").alias("last_phase"),
+        streets("_streets").alias("total_phases"),
+        streets("_bet_streets").alias("betting_phases"),
     )
 
 
 def _active_players(actions: DataFrame, results: DataFrame) -> DataFrame:
-    return actions.join(
-        results.select("hand_id", "_any_winner", "_rewarded_players"), "hand_id", "left"
-    ).withColumn(
-        "active_players",
-        F.greatest(
-            F.col("_involved"),
-            F.col("_all_in_floor"),
-            F.col("_call_floor"),
-            F.when(F.col("_any_winner") == 1, 1),
-            F.col("_rewarded_players"),
-        ).cast("long"),
+    winner = F.when(F.col("winners_count") > 0, 1)
+    rewards = results.select("hand_id", F.greatest("_rewarded_players", winner).alias("_rewarded"))
+    floor = F.when(F.col("_called"), 2)
+    return actions.join(rewards, "hand_id", "left").withColumn(
+        "active_players", F.greatest("_involved", floor, "_rewarded").cast("long")
     )
 
 
@@ -116,25 +108,12 @@ def active_players(player_actions: DataFrame, hands: DataFrame, hand_results: Da
 
 def preflop_participation(player_actions: DataFrame) -> DataFrame:
     """Distinct preflop players with BET/RAISE/CALL (vpip) and with BET/RAISE (pfr)."""
-    name, phase = F.col("action_name"), F.col("phase")
-    return player_actions.groupBy("hand_id").agg(
-        _distinct(F.when((phase == 0) & name.isin(*VOLUNTARY), F.col("player_id"))).alias(
-            "vpip_players"
-        ),
-        _distinct(F.when((phase == 0) & name.isin(*BET_OR_RAISE), F.col("player_id"))).alias(
-            "pfr_players"
-        ),
-    )
+    return _actions_by_hand(player_actions).select("hand_id", "vpip_players", "pfr_players")
 
 
 def hand_phase_summary(player_actions: DataFrame) -> DataFrame:
     """Last repaired phase with action, phases with action, and phases with a BET or RAISE."""
-    name, phase = F.col("action_name"), F.col("phase")
-    return player_actions.groupBy("hand_id").agg(
-        F.max("phase").alias("last_phase"),
-        _distinct("phase").alias("total_phases"),
-        _distinct(F.when(name.isin(*BET_OR_RAISE), phase)).alias("betting_phases"),
-    )
+    return _actions_by_hand(player_actions).select("hand_id", "last_phase", "total_phases", "betting_phases")
 
 
 HAND_SUMMARY_COLUMNS = [

@@ -8,6 +8,7 @@ pruning reach the Parquet reader; partitioning is reused between steps).
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from handlog.operators import activity, actions, chips, hands, players, quality, results, sessionize
 from handlog.operators import records, reports, stats, streets, styles, summary
 from handlog.plans.layers import build_layers, layer_counts, shared_scratch
-from handlog.plans.staging import scratch_path, stored
+from handlog.plans.staging import scratch_path, scratch_root, stored, stored_by
 from handlog.sources import files
 from handlog.sources.hand_log import read_table
 from handlog.streaming import ingest
@@ -53,15 +54,15 @@ class _Staged:
 
     @cached_property
     def actions(self) -> DataFrame:
-        return stored(actions.player_actions(self.events), "player_actions")
+        return stored_by(actions.player_actions(self.events), "player_actions", "hand_id")
 
     @cached_property
     def hands(self) -> DataFrame:
-        return stored(hands.hands(self.events), "hands")
+        return stored_by(hands.hands(self.events), "hands", "hand_id")
 
     @cached_property
     def results(self) -> DataFrame:
-        return stored(results.hand_results(self.log), "hand_results")
+        return stored_by(results.hand_results(self.log), "hand_results", "hand_id")
 
     @cached_property
     def player_hands(self) -> DataFrame:
@@ -506,10 +507,16 @@ def source_quality_report(spark, folder):
     return quality.source_quality_report(_log(spark, folder))
 
 
+def tables_root(spark: SparkSession, folder: str) -> str:
+    """Where the derived tables of a folder are kept unless told otherwise: always the same place for the same folder."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{scratch_root(spark)}/tables/{name}"
+
+
 def write_layers(spark, folder, root: str | None = None):
-    """Store the nine tables under ``root`` (a new folder under the shared
-    checkpoint folder when not given) and count their rows."""
-    root = root or shared_scratch(spark, "layers")
+    """Store the nine tables under ``root`` (see ``tables_root``) in place of the
+    version before, and count their rows. ``layers.current_tables`` reads them."""
+    root = root or tables_root(spark, folder)
     return layer_counts(spark, build_layers(spark, _log(spark, folder), root))
 
 

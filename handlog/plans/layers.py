@@ -1,8 +1,14 @@
 """Building the nine derived tables in their layers.
 
-Tables are built in dependency order and each is written as Parquet, fully
-replacing an earlier version; later tables read the stored earlier ones. The
-write cuts the lineage, so a lost executor recomputes at most one layer.
+Tables are built in dependency order and each is stored as Parquet; later tables
+read the stored earlier ones. The write cuts the lineage, so a lost executor
+recomputes at most one layer.
+
+Every build goes to a new folder. Once all nine tables are there, one small file
+names that build as the current version, and readers go by the latest such file.
+So they see either the old tables or the new ones, never a mix, and a build that
+fails changes nothing. Earlier builds are left for a retention rule to expire, as
+queries may still be reading them.
 """
 
 from __future__ import annotations
@@ -11,6 +17,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +29,7 @@ from handlog.operators.sessionize import hand_events
 from handlog.operators.stats import player_stat_inputs, player_stats
 from handlog.operators.streets import hand_streets
 from handlog.operators.summary import hand_summary
+from handlog.plans.staging import stored_by
 
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 
@@ -39,6 +47,10 @@ LAYERS = {
 }
 
 
+#: Tables that later ones join and group by hand_id; they are stored in buckets of it.
+BY_HAND = ("hand_results", "hands", "player_actions", "player_streets", "player_hands")
+
+
 def shared_scratch(spark: SparkSession, name: str) -> str:
     """A new folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -49,7 +61,7 @@ def shared_scratch(spark: SparkSession, name: str) -> str:
 
 @dataclass
 class LayeredTables:
-    """Paths of the stored tables under one root."""
+    """The stored tables of one build."""
 
     root: str
 
@@ -63,16 +75,33 @@ class LayeredTables:
         return {t: self.read(spark, t) for t in LAYERS}
 
 
-def _store(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    """The finished builds under ``root``; none where nothing was built yet."""
+    schema = "version long, build string"
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def current_tables(spark: SparkSession, root: str) -> LayeredTables | None:
+    """The tables of the latest finished build under ``root``, if there is one."""
+    last = _versions(spark, root).orderBy(F.desc("version"), "build").first()
+    return LayeredTables(f"{root}/builds/{last['build']}") if last else None
 
 
 def build_layers(spark: SparkSession, log: DataFrame, root: str) -> LayeredTables:
-    """Build and store all nine tables under ``root``/<layer>/<table>."""
-    out = LayeredTables(root)
+    """Build and store all nine tables, and make them the current version under ``root``."""
+    root = root.rstrip("/")
+    build = uuid.uuid4().hex
+    out = LayeredTables(f"{root}/builds/{build}")
 
     def stored(table: str, df: DataFrame) -> DataFrame:
-        _store(df, out.path(table))
+        if table in BY_HAND:
+            return stored_by(df, table, "hand_id", path=out.path(table))
+        df.write.parquet(out.path(table))
         return out.read(spark, table)
 
     events = stored("hand_events", hand_events(log))
@@ -84,6 +113,10 @@ def build_layers(spark: SparkSession, log: DataFrame, root: str) -> LayeredTable
     streets = stored("player_streets", player_streets(actions))
     per_hand = stored("player_hands", player_hands(hand_rows, actions, results))
     stored("player_stats", player_stats(player_stat_inputs(streets, per_hand, hand_rows)))
+
+    last = _versions(spark, root).agg(F.max("version")).first()[0]
+    switch = spark.createDataFrame([((last or 0) + 1, build)], "version long, build string")
+    switch.coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return out
 
 
@@ -99,5 +132,5 @@ def layer_counts(spark: SparkSession, tables: LayeredTables) -> DataFrame:
 
 
 def write_layers(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
-    """Build, store and count the nine tables; running it again replaces them whole."""
+    """Build, store and count the nine tables; they replace the earlier version under ``root`` at once."""
     return layer_counts(spark, build_layers(spark, log, root))
