@@ -236,32 +236,39 @@ def _rest(large: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame
         large.join(labels, "node", "left").select("bucket", "blocks", "node", F.coalesce("component", "node").alias("label")),
         "minhash-open",
     )
-    split = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    carried = ["bucket", "node", "label", "bands", "signature", "shingles", "own"]
+    # Members of a bucket's largest group need no comparison with each other, so only the others visit every block.
+    counts = labelled.groupBy("bucket", "blocks", "label").agg(F.count(F.lit(1)).alias("n"))
+    others = 1 - F.max("n") / F.sum("n")
+    split = counts.groupBy("bucket", "blocks").agg(
+        F.max(F.struct("n", "label"))["label"].alias("most"), F.ceil(others * F.col("blocks")).alias("chunks")
+    )
+    rare = F.col("label") != F.col("most")
+    block, chunk = (F.pmod(F.xxhash64("node"), F.col(c)) for c in ("blocks", "chunks"))
+    place = lambda x, y, visits: F.struct(x.alias("x"), y.alias("y"), F.lit(visits).alias("visits"))
+    home = F.transform(_range(F.col("chunks")), lambda y: place(block, y, False))
+    visits = F.transform(_range(F.col("blocks")), lambda x: place(x, chunk, True))
     members = (
-        labelled.join(split.select("bucket"), "bucket")
+        labelled.join(split.where("chunks > 0").drop("blocks"), "bucket")
         .join(nodes, "node")
         .join(sets.withColumnRenamed("id", "node"), "node")
-        .withColumn("own", own)
-        .select(*carried, F.explode(_range(F.col("blocks"))).alias("other"))
-        .select(*carried, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+        .withColumn("place", F.explode(F.when(rare, F.concat(home, visits)).otherwise(home)))
+        .select("bucket", "node", "label", rare.alias("rare"), "bands", "signature", "shingles", "place.*")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        bucket, x, y = (table.column(c)[0].as_py() for c in ("bucket", "x", "y"))
-        own = table.column("own").to_numpy()
+        bucket = table.column("bucket")[0].as_py()
+        rare, visits = (table.column(c).to_numpy() for c in ("rare", "visits"))
+        order = np.unique(table.column("node").to_numpy(), return_inverse=True)[1]
         group = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
         bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         signature = fixed_rows(table.column("signature"), np.uint8, HASHES)
         shingles = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
         band = int(np.argmax(bands[0] == bucket))
-        rows, columns = np.flatnonzero(own == x), np.flatnonzero(own == y)
         links = []
-        for i in rows:
-            others = columns[columns > i] if x == y else columns
-            others = others[group[others] != group[i]]
+        for i in np.flatnonzero(visits):
+            # Two visitors meet twice, once at each one's home.
+            others = np.flatnonzero(~visits & (group != group[i]) & (~rare | (order > order[i])))
             # A pair that meets in several buckets is compared in the first of them.
             others = others[~(bands[others, :band] == bands[i, :band]).any(axis=1)]
             alive = others[_survivors(signature, signature, np.full(len(others), i), others, fewest)]
