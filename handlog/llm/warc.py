@@ -7,8 +7,12 @@ URL, if the validators of both agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from handlog.plans.staging import stored
 
@@ -87,19 +91,46 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
     )
     resolved = answered.where("outcome = 'resolved'")
     needed = resolved.select("refers_to").distinct()
+    # Payloads travel compressed: they are nearly all that is shuffled.
     bodies = (
-        own.where(full)
-        .select(F.col("record_id").alias("refers_to"), "headers", "payload")
+        _compressed(own.where(full).select(F.col("record_id").alias("refers_to"), "headers", "payload"))
         .join(needed, "refers_to")
         .dropDuplicates(["refers_to"])
     )
     permitted = F.map_filter("newer", lambda name, _: name.isin(*PERMITTED))
     kept = F.map_filter("headers", lambda name, _: ~F.array_contains(F.map_keys(permitted), name))
     columns = ["record_id", "canonical_url", "captured", "outcome", "refers_to"]
-    whole = resolved.join(bodies, "refers_to").select(*columns, F.map_concat(kept, permitted).alias("headers"), "payload")
+    merged = F.map_concat(kept, permitted).alias("headers")
+    whole = _decompressed(resolved.join(bodies, "refers_to").select(*columns, merged, "payload", "size"), own.schema["payload"])
     return whole.unionByName(answered.where("outcome != 'resolved'").select(*columns), allowMissingColumns=True)
 
 
+def _compressed(rows: DataFrame) -> DataFrame:
+    """The rows with their payload compressed, and its size in bytes before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            packed = [codec.compress(p.as_buffer(), asbytes=True) for p in batch.column("payload")]
+            yield batch.set_column(batch.schema.get_field_index("payload"), "payload", pa.array(packed, type=pa.binary()))
+
+    schema = StructType([StructField("payload", BinaryType()) if f.name == "payload" else f for f in rows.schema]).add("size", "integer")
+    return rows.withColumn("size", F.octet_length("payload")).mapInArrow(run, schema)
+
+
+def _decompressed(rows: DataFrame, payload: StructField) -> DataFrame:
+    """The rows with their payload as it was."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            packed = zip(batch.column("payload"), batch.column("size").to_pylist())
+            whole = [codec.decompress(p.as_buffer(), size, asbytes=True) for p, size in packed]
+            yield batch.set_column(batch.schema.get_field_index("payload"), "payload", pa.array(whole, type=pa.binary()))
+
+    return rows.mapInArrow(run, rows.schema).withColumn("payload", F.col("payload").cast(payload.dataType)).drop("size")
+
+
 def _latest_before(seen: DataFrame) -> DataFrame:
     """The rows with `found`, the latest response of the same URL captured strictly before each."""
     within = Window.partitionBy("canonical_url", "span").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
