@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, folder) and returns a table that is stored and
 read again as the next stage's documents. All but the last return the columns
-of `documents`; what a stage rejects is gone for the later ones.
+of `documents`; what a stage rejects is gone for the later ones. Empty tables give
+empty results. NULL and empty texts that reach a stage after the first stay as they
+are, and are packed as an end mark alone. Further columns are carried along,
+whatever their names, up to the last stage.
 """
 
 from __future__ import annotations
@@ -27,8 +30,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled documents teach; texts without letters go."""
-    found = language.identify(docs, *language.learn(docs))
+    """Documents in a language that the labelled documents teach; texts without letters go, NULL included.
+
+    Where no document is labelled, no language can be told from another, and all stay.
+    """
+    languages, log_odds = language.learn(docs)
+    if not languages:
+        return docs
+    found = language.identify(docs, languages, log_odds)
     return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)))
 
 
