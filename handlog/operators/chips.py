@@ -79,13 +79,15 @@ def player_pairs(
     """For players dealt into at least ``min_hands`` common hands: those hands, and the chips of their duels.
 
     A duel is a common hand in which these two, and nobody else, put in chips by
-    their own actions. A hand has no more pairs than its seats allow, and pairs
+    their own actions; an actor whose id is not known counts as somebody else. A hand has no more pairs than its seats allow, and pairs
     are counted before they are shuffled."""
     seats = net_chips(hands, player_actions, hand_events).groupBy(*HAND_KEY).agg(
         F.sort_array(F.collect_list(F.struct("player_id", "net", "put_in"))).alias("seats")
     )
-    others = seats.select(
-        F.size(F.filter("seats", lambda s: s["put_in"] > 0)).alias("bettors"), "seats", F.posexplode("seats").alias("at", "a")
+    unknown = player_actions.where("player_id IS NULL AND bet_chip > 0").select(*HAND_KEY, F.lit(1).alias("unknown")).distinct()
+    known = F.size(F.filter("seats", lambda s: s["put_in"] > 0))
+    others = seats.join(unknown, list(HAND_KEY), "left").select(
+        (known + F.coalesce("unknown", F.lit(0))).alias("bettors"), "seats", F.posexplode("seats").alias("at", "a")
     )
     pairs = others.select("bettors", "a", F.explode(F.slice("seats", F.col("at") + 2, F.size("seats"))).alias("b"))
     duel = (F.col("bettors") == 2) & (F.col("a.put_in") > 0) & (F.col("b.put_in") > 0)

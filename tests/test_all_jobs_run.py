@@ -15,6 +15,8 @@ BATCH_JOBS = sorted(
     if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == jobs.__name__
     and n not in ("write_layers", "quality_report")
 )
+# Reports of faults that the odd tables need not have.
+MAY_BE_EMPTY = {"check_relationship", "check_accepted_range", "check_unique_combination"}
 KEYS = {
     "hand_events": ["source_file", "file_pos"],
     "hands_table": ["recorder_id", "hand_sequence"],
@@ -39,7 +41,7 @@ def _odd_folder():
 def test_runs_on_odd_rows(spark, name):
     df = getattr(jobs, name)(spark, _odd_folder())
     n = df.count()
-    assert n >= 0
+    assert n > 0 or name in MAY_BE_EMPTY
     key = KEYS.get(name)
     if key:
         assert df.select(*key).distinct().count() == n

@@ -127,6 +127,17 @@ def test_player_stats_of_ten_hands(spark):
         assert (r.vpip_ratio, r.flopCB_ratio, r.aggression_frequency, r.roi) == (0.0, 0.0, 0.0, 0.0)
 
 
+def test_profit_counts_once_a_hand_and_heroes_see_their_own_statistics(spark):
+    _, _, acts, heads, res = _tables(spark, repeated_hands(10))
+    inputs = stats.player_stat_inputs(players.player_streets(acts), players.player_hands(heads, acts, res), heads)
+    profit = {r.player_id: tuple(r)[1:] for r in stats.profitability_per_hand(inputs).collect()}
+    # 1,050 won and 500 put in, ten times; the two with results acted on four streets each.
+    assert profit[105] == (10_500, 5_000, 1050.0, 2.1) and profit[103] == (0, 4_000, 0.0, 0.0) and profit[101] == (0, 0, 0.0, 0.0)
+    recorders = spark.createDataFrame([(1, 105), (2, 105), (3, 999)], "recorder_id long, hero_user_id long")
+    heroes = {r.recorder_id: tuple(r)[1:] for r in stats.hero_stats(recorders, stats.player_stats(inputs)).collect()}
+    assert heroes == dict.fromkeys((1, 2), (105, 10, 1.0, 1.0, 1.0, 0.0, 1.0, 42_000, 2.1))
+
+
 def test_ring_game_results_do_not_count(spark):
     got = {r.player_id: r for r in _player_stats(spark, repeated_hands(10, next_blind=-1)).collect()}
     a = got[105]
