@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from handlog.operators import activity, actions, chips, hands, players, quality, results, sessionize
+from handlog.operators import activity, actions, chips, hands, histories, players, quality, results, sessionize
 from handlog.operators import records, reports, stats, streets, styles, summary
 from handlog.plans.layers import build_layers, layer_counts, shared_scratch
 from handlog.plans.staging import scratch_path, scratch_root, stored, stored_by
@@ -394,6 +394,28 @@ def player_styles(spark, folder):
     return styles.player_styles(player_stats(spark, folder))
 
 
+def player_sessions(spark, folder):
+    staged = _Staged(spark, folder)
+    return histories.player_sessions(staged.hands, staged.actions, staged.events)
+
+
+def stats_before_hand(spark, folder):
+    staged = _Staged(spark, folder)
+    return histories.stats_before_hand(staged.hands, staged.actions)
+
+
+def bot_signals(spark, folder):
+    staged = _Staged(spark, folder)
+    sessions = histories.player_sessions(staged.hands, staged.actions, staged.events)
+    return histories.bot_signals(staged.actions, staged.events, sessions)
+
+
+def hero_leaks(spark, folder):
+    staged = _Staged(spark, folder)
+    rates = chips.win_rates(staged.hands, staged.actions, staged.events)
+    return histories.hero_leaks(_recorders(spark, folder), stored(stats.player_stats(staged.stat_inputs), "player_stats"), rates)
+
+
 def stack_trajectory(spark, folder):
     staged = _Staged(spark, folder)
     tournaments = read_table(spark, folder, "tournaments")
