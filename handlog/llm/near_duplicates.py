@@ -70,7 +70,8 @@ def near_duplicates(
     likely = stored(_likely(_first_pairs(members), nodes, percent, miss), "minhash-pairs")
     large = members.where(F.col("size") > SMALL_BUCKET)
     needed = likely.select(F.explode(F.array("a", "b")).alias("id")).unionByName(large.select(F.col("node").alias("id")))
-    sets = stored(_sets(rows.join(needed.distinct(), "id")), "shingles")
+    # Stored first, so that Spark knows how short the list is before it deals out the texts.
+    sets = stored(_sets(rows.join(stored(needed.distinct(), "minhash-needed"), "id")), "shingles")
     links = stored(_confirmed(likely, sets, percent), "minhash-links")
     labels = components(links)
     more = stored(_rest(large, labels, nodes, sets, percent, miss), "minhash-links")
