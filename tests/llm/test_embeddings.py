@@ -58,3 +58,9 @@ def test_bounds_never_lose_a_pair():
     close = np.sort((u * v).sum(axis=1))[150]
     got = set(zip(*linked_pairs(a, b, close)))
     assert got == set(zip(*np.nonzero(u @ v.T >= close))) or len(got ^ set(zip(*np.nonzero(u @ v.T >= close)))) <= 1
+
+
+def test_other_columns_may_have_any_name(spark):
+    rows = [(i, [1.0, 2.0], 0, "x", 1, 2) for i in (1, 2)]
+    vectors = spark.createDataFrame(rows, f"{SCHEMA}, id string, node int, n_links int")
+    assert sorted(tuple(r) for r in near_vectors(vectors).collect()) == [(1, 1, 1, True), (2, 1, 1, False)]

@@ -85,3 +85,10 @@ def test_odd_rows(spark):
 def test_fewer_matches_are_needed_for_a_smaller_miss_chance():
     strict, loose = fewest_matches(85, 1e-9), fewest_matches(85, 1e-3)
     assert all(a < b for a, b in zip(strict, loose)) and strict == sorted(strict)
+
+
+def test_very_long_texts_and_clashing_columns(spark):
+    long = " ".join(f"w{i}" for i in range(200_000))
+    rows = [(1, long, "a", 5, 6), (2, long + " end", "b", 5, 6), (3, "w1 w2", "c", 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string, node long, component_id long")
+    assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 199_996, 1, True), (2, 199_997, 1, False), (3, 1, 3, True)]

@@ -1,4 +1,5 @@
 import datetime
+import hashlib
 import random
 import re
 
@@ -71,3 +72,23 @@ def test_very_long_matches_and_near_matches(spark):
 def test_a_column_of_the_same_name_is_replaced(spark):
     rows = spark.createDataFrame([("on 2024-02-29", 7)], "text string, n_replaced int")
     assert pseudonymised(rows, KEY).select("n_replaced").first()[0] == 1
+
+
+def permuted(digits):
+    """A string of digits under the same keyed rounds, in plain Python."""
+    half = len(digits) // 2
+    sizes = 10**half, 10 ** (len(digits) - half)
+    parts = [int(digits[:half]), int(digits[half:])]
+    for i in range(8):
+        text = "|".join(map(str, (KEY, "number", i, parts[1 - i % 2], *sizes)))
+        shift = int(hashlib.sha256(text.encode()).hexdigest()[:15], 16)
+        parts[i % 2] = (parts[i % 2] + shift) % sizes[i % 2]
+    return f"{parts[0]:0{half}}{parts[1]:0{len(digits) - half}}"
+
+
+def test_numbers_match_brute_force(spark):
+    # All values are made up for the test.
+    rng = random.Random(9)
+    numbers = ["".join(rng.choices("0123456789", k=rng.randrange(13, 20))) for _ in range(60)]
+    for old, (new, _) in zip(numbers, replaced(spark, numbers)):
+        assert new[:-1] == permuted(old[:-1]) and luhn_holds(new) == luhn_holds(old)

@@ -2,6 +2,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from handlog.llm.warc import PERMITTED, canonical_url, resolve_revisits
 
@@ -68,3 +69,12 @@ def test_canonical_url(spark):
     }
     rows = spark.createDataFrame([(u,) for u in pairs], "url string")
     assert [r[0] for r in rows.select(canonical_url(rows.url)).collect()] == list(pairs.values())
+
+
+def test_long_payloads_and_clashing_columns(spark):
+    page = "<p>é</p>" * 1_000_000
+    rows = [(1, "a.org", at(0), 200, {"etag": "x"}, page, 7), (2, "a.org", at(1), 304, {"etag": "x"}, None, 7), (3, "a.org", at(1), 304, None, None, 7)]
+    got = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA + ", size int")).collect()}
+    assert got[2].payload == page and (got[3].outcome, got[3].payload) == ("unverifiable", None)
+    binary = spark.createDataFrame(rows[:2], SCHEMA + ", size int").withColumn("payload", F.col("payload").cast("binary"))
+    assert resolve_revisits(binary).first().payload == page.encode()
