@@ -75,6 +75,9 @@ def bucketed(log: DataFrame, bucket_ms: int = HOUR_MS, most: int = BUCKET_ROWS)
     # Non-nullable, so that joins on it infer no filter of their own.
     start = F.coalesce(F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("long"), F.lit(-1))
     events = gameplay_filter(log).withColumn("_bucket", start * F.lit(SLICES))
+    # Parquet files know their number of rows, so for small logs nothing is read.
+    if log.count() <= most:
+        return events
     sizes = events.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most)
     rows = sizes.agg(F.sum("_rows")).first()[0]
     return _sliced(events, stored(sizes.select(*BUCKET), "crowded-buckets"), -(-rows // most)) if rows else events
@@ -247,11 +250,13 @@ def hand_parts(events: DataFrame) -> DataFrame:
     """One row per bucket and hand that has events there: what these counted events tell of the hand."""
     in_bucket = Window.partitionBy(*BUCKET).orderBy(*STREAM_ORDER)
     gap = whole_seconds("timestamp") - whole_seconds(F.lag("timestamp").over(in_bucket))
-    at = F.struct(*STREAM_ORDER)
-    return events.withColumn("gap_seconds", gap).groupBy(*BUCKET, "_here").agg(
+    # Places are numbers, so that Spark can aggregate by hashing.
+    placed = events.withColumns({"gap_seconds": gap, "_place": F.row_number().over(in_bucket)})
+    opens = (F.col("_place") == 1) & (F.col("ApiTypeId") == ACTION)
+    return placed.groupBy(*BUCKET, "_here").agg(
         F.max(_action_gap()).alias("gap"),
-        F.min(F.when(F.col("HandId").isNotNull(), F.struct(at.alias("at"), "HandId"))).alias("id"),
-        F.min(F.struct(*STREAM_ORDER, "ApiTypeId")).alias("first"),
+        F.min_by("HandId", F.when(F.col("HandId").isNotNull(), F.col("_place"))).alias("id"),
+        F.max(F.when(opens, F.col("timestamp"))).alias("opening_action"),
         F.max("timestamp").alias("last"),
     )
 
@@ -263,7 +268,7 @@ def with_hands(events: DataFrame, parts: DataFrame, max_gap: int = MAX_ACTION_GA
     earlier = F.sum("_deals").over(across.rowsBetween(Window.unboundedPreceding, -1))
     buckets = buckets.select(*BUCKET, F.coalesce(earlier, F.lit(0)).alias("_before"), F.lag("_last").over(across).alias("_last"))
     # Only a hand that runs on from an earlier bucket can have an action first in a bucket.
-    over_edge = F.when(F.col("first.ApiTypeId") == ACTION, whole_seconds("first.timestamp") - whole_seconds("_last"))
+    over_edge = whole_seconds("opening_action") - whole_seconds("_last")
     hand = Window.partitionBy("recorder_id", "hand_sequence")
     gap = F.coalesce(F.max(F.greatest("gap", over_edge)).over(hand), F.lit(0)).cast("long")
     values = parts.join(buckets, BUCKET).withColumn("hand_sequence", F.col("_before") + F.col("_here")).select(
@@ -271,7 +276,7 @@ def with_hands(events: DataFrame, parts: DataFrame, max_gap: int = MAX_ACTION_GA
         F.struct(
             "_here",
             "hand_sequence",
-            F.min("id").over(hand)["HandId"].alias("hand_id"),
+            F.min(F.when(F.col("id").isNotNull(), F.struct("_bucket", "id"))).over(hand)["id"].alias("hand_id"),
             gap.alias("max_action_interval"),
             (gap > max_gap).cast("int").alias("has_invalid_interval"),
         ).alias("hand"),

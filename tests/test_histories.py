@@ -7,7 +7,7 @@ import random
 import pytest
 
 from handlog.operators import chips, histories
-from tests.fixtures import BASE_MS, SEATS, SHOWDOWN_RESULTS, hand_rows, log_frame
+from tests.fixtures import BASE_MS, SEATS, SHOWDOWN_RESULTS, hand_rows
 from tests.test_chips import _staged
 
 HAND_SECONDS = 34
