@@ -73,16 +73,29 @@ def test_a_late_file_that_invalidates_the_only_hand_clears_it(spark, scratch_dir
 
 
 def test_a_late_file_reads_its_own_hours_only(spark, scratch_dir):
-    """A late hand shifts the numbers of all later ones, whose stored hours can no longer be read."""
+    """A late hand shifts the numbers of all later ones, whose stored day can no longer be read."""
     hours = [BASE_MS + k * 3_600_000 for k in range(4)]
     early = [r for k in (0, 2, 3) for r in hand_rows(hand_id=k, start_ms=hours[k])]
     late = hand_rows(hand_id=1, start_ms=hours[1])
     store, out = f"{scratch_dir}/store", f"{scratch_dir}/out"
     staged_stream.stage_batch(log_frame(spark, early), 0, store, out)
-    for file in Path(store).rglob(f"hour={hours[3] // 3_600_000}/**/*.parquet"):
+    unread = list(Path(store).rglob(f"day={hours[3] // 86_400_000}/**/*.parquet"))
+    assert unread
+    for file in unread:
         file.write_text("made up for the test: not a Parquet file")
     staged_stream.stage_batch(log_frame(spark, late), 1, store, out)
     staged_stream.stage_batch(log_frame(spark, late), 1, store, out)
     got = staged_stream.read_staged(spark, out)
     assert _same(got, sessionize.hand_events(log_frame(spark, early + late)))
     assert {r.hand_sequence for r in got.where("hand_id = 3").collect()} == {4}
+
+
+def test_a_day_of_play_is_one_folder(spark, scratch_dir):
+    """Folders by the hour would hold a few events each, and take longer to write than to fill."""
+    day = BASE_MS // 86_400_000 * 86_400_000
+    rows = [r for k in range(24) for r in hand_rows(hand_id=k, start_ms=day + k * 3_600_000, recorder=k % 5)]
+    store, out = f"{scratch_dir}/store", f"{scratch_dir}/out"
+    staged_stream.stage_batch(log_frame(spark, rows), 0, store, out)
+    for table in (store, f"{out}/events", f"{out}/hands"):
+        assert len(list(Path(table).rglob("*.parquet"))) == 1
+    assert _same(staged_stream.read_staged(spark, out), sessionize.hand_events(log_frame(spark, rows)))
