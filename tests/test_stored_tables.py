@@ -6,8 +6,10 @@ import random
 from fractions import Fraction
 
 from handlog.functions.ratios import rounded_quotient
+from handlog.operators import sessionize
 from handlog.plans import jobs
 from tests.conftest import data_folder
+from tests.fixtures import BASE_MS, hand_rows, log_frame
 
 
 def test_new_rows_show_in_the_next_call(spark, scratch_dir):
@@ -35,3 +37,13 @@ def test_ratios_of_large_sums_are_exact(spark):
     rows = spark.createDataFrame(pairs, "n long, d long")
     got = rows.select("n", "d", rounded_quotient("n", "d").alias("q")).collect()
     assert all(r.q is None if r.d == 0 else r.q == exact(r.n, r.d) for r in got)
+
+
+def test_large_logs_are_dealt_out_by_rows(spark, monkeypatch):
+    log = log_frame(spark, [r for k in range(30) for r in hand_rows(hand_id=k, start_ms=BASE_MS + k * 3_600_000, recorder=k % 7)])
+    want = sessionize.hand_events(log).collect()
+    monkeypatch.setattr(sessionize, "DEALT_ROWS", 50)
+    monkeypatch.setattr(sessionize, "TASK_ROWS", 20)
+    assert sessionize.bucketed(log, most=40).rdd.getNumPartitions() == -(-log.count() // 20)
+    got = sessionize.hand_events(log, most=40).collect()
+    assert len(got) == len(want) and sorted(map(str, got)) == sorted(map(str, want))
