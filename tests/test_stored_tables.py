@@ -7,7 +7,10 @@ from fractions import Fraction
 
 from handlog.functions.ratios import rounded_quotient
 from handlog.operators import sessionize
+from handlog.operators.actions import player_actions
+from handlog.operators.hands import hands
 from handlog.plans import jobs
+from handlog.plans.staging import stored_by
 from tests.conftest import data_folder
 from tests.fixtures import BASE_MS, hand_rows, log_frame
 
@@ -39,6 +42,13 @@ def test_ratios_of_large_sums_are_exact(spark):
     assert all(r.q is None if r.d == 0 else r.q == exact(r.n, r.d) for r in got)
 
 
+def test_tables_stored_by_hand_are_not_shuffled_again(spark):
+    """Actions, hands and what follows within a hand are taken from stored events where they lie."""
+    events = stored_by(sessionize.hand_events(log_frame(spark, hand_rows(hand_id=1))), "hand_events", "hand_id")
+    for df in (player_actions(events), hands(events)):
+        assert df.count() > 0 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_logs_are_dealt_out_by_rows(spark, monkeypatch):
     log = log_frame(spark, [r for k in range(30) for r in hand_rows(hand_id=k, start_ms=BASE_MS + k * 3_600_000, recorder=k % 7)])
     want = sessionize.hand_events(log).collect()
