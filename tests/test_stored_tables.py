@@ -6,9 +6,10 @@ import random
 from fractions import Fraction
 
 from handlog.functions.ratios import rounded_quotient
-from handlog.operators import sessionize
+from handlog.operators import chips, sessionize
 from handlog.operators.actions import player_actions
 from handlog.operators.hands import hands
+from handlog.operators.histories import bot_signals
 from handlog.plans import jobs
 from handlog.plans.staging import stored_by
 from tests.conftest import data_folder
@@ -49,6 +50,23 @@ def test_tables_stored_by_hand_are_not_shuffled_again(spark):
         assert df.count() > 0 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_tables_are_joined_by_hand_and_player_where_they_lie(spark, monkeypatch):
+    log = log_frame(spark, hand_rows(hand_id=1))
+    monkeypatch.setattr(jobs, "_log", lambda *_: log)
+    staged = jobs._Staged(spark, "", chips.rewards_only())
+    sessions = spark.createDataFrame([], "player_id long, started_at timestamp_ntz, ended_at timestamp_ntz")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        net = chips.net_chips(staged.hands, staged.actions, staged.events)
+        for df, shuffles in ((net, 0), (staged.player_hands, 0), (bot_signals(staged.actions, staged.events, sessions), 2)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == shuffles, plan
+        assert net.count() > 0 and "HoleCards" not in staged.events.columns
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_large_logs_are_dealt_out_by_rows(spark, monkeypatch):
     log = log_frame(spark, [r for k in range(30) for r in hand_rows(hand_id=k, start_ms=BASE_MS + k * 3_600_000, recorder=k % 7)])
     want = sessionize.hand_events(log).collect()
