@@ -6,6 +6,7 @@ import pytest
 
 from handlog.operators import players, summary
 from handlog.plans import jobs, layers
+from handlog.plans.staging import dealt_by, stored_by
 from tests.fixtures import log_frame, repeated_hands
 
 
@@ -37,6 +38,18 @@ def test_a_run_that_fails_halfway_leaves_the_old_version(spark, scratch_dir, mon
     assert before.read(spark, "hand_events").count() == 18
 
 
+def test_events_are_shuffled_once_for_hands_and_once_for_actions(spark, scratch_dir, monkeypatch):
+    plans = {}
+
+    def store(df, name, *keys, path):
+        plans[name] = dealt_by(df, *keys)._jdf.queryExecution().executedPlan().toString()
+        return stored_by(df, name, *keys, path=path)
+
+    monkeypatch.setattr(layers, "stored_by", store)
+    layers.build_layers(spark, log_frame(spark, repeated_hands(2)), scratch_dir)
+    assert {t: plans[t].count("Exchange hashpartitioning") for t in ("hands", "player_actions")} == {"hands": 1, "player_actions": 1}
+
+
 def test_joins_of_stored_tables_shuffle_nothing(spark, scratch_dir):
     """With the setting that lets Spark join by more columns than the buckets have."""
     log_frame(spark, repeated_hands(2)).write.parquet(f"{scratch_dir}/hand_log.parquet")
