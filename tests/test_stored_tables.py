@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pytest
+
 from handlog.functions.ratios import rounded_quotient
 from handlog.operators import chips, sessionize
 from handlog.operators.actions import player_actions
-from handlog.operators.hands import hands
+from handlog.operators.hands import hand_headers, hands
 from handlog.operators.histories import bot_signals
 from handlog.plans import jobs
 from handlog.plans.staging import stored_by
@@ -50,6 +52,16 @@ def test_tables_stored_by_hand_are_not_shuffled_again(spark):
         assert df.count() > 0 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("table", [hand_headers])
+def test_no_actions_are_grouped_for_headers_and_boards(spark, table):
+    """Actions are most of a log; each hand has its row all the same, those without streets and results too."""
+    rows = [*hand_rows(hand_id=1), *hand_rows(hand_id=2, start_ms=BASE_MS + 100_000, drop=(7, 11, 14))]
+    events = stored_by(sessionize.hand_events(log_frame(spark, rows)), "hand_events", "hand_id")
+    df = table(events)
+    filters = df._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1].split("ReadSchema")[0]
+    assert "ApiTypeId" in filters and df.count() == 2
+
+
 def test_stored_tables_are_joined_by_hand_and_player_where_they_lie(spark, monkeypatch):
     log = log_frame(spark, hand_rows(hand_id=1))
     monkeypatch.setattr(jobs, "_log", lambda *_: log)
