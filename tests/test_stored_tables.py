@@ -10,7 +10,7 @@ import pytest
 from handlog.functions.ratios import rounded_quotient
 from handlog.operators import chips, sessionize
 from handlog.operators.actions import player_actions
-from handlog.operators.hands import game_type, hand_headers, hands, street_cards
+from handlog.operators.hands import board, game_type, hand_headers, hands, street_cards
 from handlog.operators.histories import bot_signals
 from handlog.plans import jobs
 from handlog.plans.staging import stored_by
@@ -52,7 +52,7 @@ def test_tables_stored_by_hand_are_not_shuffled_again(spark):
         assert df.count() > 0 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("table", [hand_headers, game_type, street_cards])
+@pytest.mark.parametrize("table", [hand_headers, game_type, street_cards, board])
 def test_no_actions_are_grouped_for_headers_and_boards(spark, table):
     """Actions are most of a log; each hand has its row all the same, those without streets and results too."""
     rows = [*hand_rows(hand_id=1), *hand_rows(hand_id=2, start_ms=BASE_MS + 100_000, drop=(7, 11, 14))]
