@@ -52,7 +52,7 @@ def test_tables_stored_by_hand_are_not_shuffled_again(spark):
         assert df.count() > 0 and "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("table", [hand_headers, game_type, street_cards, board])
+@pytest.mark.parametrize("table", [hand_headers, game_type, street_cards, board, hands])
 def test_no_actions_are_grouped_for_headers_and_boards(spark, table):
     """Actions are most of a log; each hand has its row all the same, those without streets and results too."""
     rows = [*hand_rows(hand_id=1), *hand_rows(hand_id=2, start_ms=BASE_MS + 100_000, drop=(7, 11, 14))]
