@@ -67,3 +67,8 @@ def test_joins_of_stored_tables_shuffle_nothing(spark, scratch_dir):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_all_tables_are_stored_with_zstd(spark, scratch_dir):
+    tables = layers.build_layers(spark, log_frame(spark, repeated_hands(2)), scratch_dir).read_all(spark)
+    assert all(df.inputFiles() and all(".zstd." in f for f in df.inputFiles()) for df in tables.values())
