@@ -14,6 +14,7 @@ from handlog.operators.hands import board, game_type, hand_headers, hands, stree
 from handlog.operators.histories import bot_signals
 from handlog.plans import jobs
 from handlog.plans.staging import stored_by
+from handlog.schema import ACTION, DEAL, RESULT
 from tests.conftest import data_folder
 from tests.fixtures import BASE_MS, hand_rows, log_frame
 
@@ -79,6 +80,21 @@ def test_stored_tables_are_joined_by_hand_and_player_where_they_lie(spark, monke
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
 
 
+@pytest.mark.parametrize("job", [jobs.player_stats])
+def test_boards_are_stored_only_for_jobs_that_show_them(spark, monkeypatch, job):
+    log, tables = log_frame(spark, hand_rows(hand_id=1)), {}
+
+    def kept(df, name, *keys, **how):
+        tables[name] = stored_by(df, name, *keys, **how)
+        return tables[name]
+
+    monkeypatch.setattr(jobs, "_log", lambda *_: log)
+    monkeypatch.setattr(jobs, "stored_by", kept)
+    job(spark, data_folder("sf0.001"))
+    types = {r.ApiTypeId for r in tables["hand_events"].select("ApiTypeId").distinct().collect()}
+    assert types == {DEAL, ACTION, RESULT} and "community_cards" not in tables["hands"].columns
+
+
 def test_large_logs_are_dealt_out_by_rows(spark, monkeypatch):
     log = log_frame(spark, [r for k in range(30) for r in hand_rows(hand_id=k, start_ms=BASE_MS + k * 3_600_000, recorder=k % 7)])
     want = sessionize.hand_events(log).collect()
