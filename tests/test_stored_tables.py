@@ -80,7 +80,7 @@ def test_stored_tables_are_joined_by_hand_and_player_where_they_lie(spark, monke
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
 
 
-@pytest.mark.parametrize("job", [jobs.player_stats, jobs.hero_leaks, jobs.stats_before_hand])
+@pytest.mark.parametrize("job", [jobs.player_stats, jobs.hero_leaks, jobs.stack_trajectory, jobs.stats_before_hand])
 def test_boards_are_stored_only_for_jobs_that_show_them(spark, monkeypatch, job):
     log, tables = log_frame(spark, hand_rows(hand_id=1)), {}
 
